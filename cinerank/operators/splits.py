@@ -27,17 +27,22 @@ INNER_SALT = "1:inner"
 _KEY_BITS = 60  # bits of the md5 prefix used as a number (15 hex digits)
 
 
-def strata_breaks(df: DataFrame, col: str = "rating") -> list[float]:
-    """Inner cut points between strata: the distinct quartiles strictly inside [min, max]."""
+def strata_breaks(df: DataFrame, col: str = "rating") -> tuple[list[float], int]:
+    """Inner cut points between strata (the distinct quartiles strictly inside [min, max]) and the row count.
+
+    One aggregate pass; the exact percentile keeps one counter per distinct
+    rating value, so its buffer stays small however many rows there are.
+    """
     row = df.agg(
         F.percentile(F.col(col), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.min(col).alias("lo"),
         F.max(col).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
     ).first()
     if row is None or row["lo"] is None:
-        return []
+        return [], int(row["n"]) if row is not None else 0
     breaks = sorted({row["lo"], *row["q"], row["hi"]})
-    return breaks[1:-1]
+    return breaks[1:-1], int(row["n"])
 
 
 def stratum_of(col: Column, inner: list[float]) -> Column:
@@ -64,17 +69,21 @@ def _prefix_bits(n: int) -> int:
 def draw_stratified(df: DataFrame, p: float = HOLDOUT_FRACTION, salt: str = OUTER_SALT, flag: str = "_cand") -> DataFrame:
     """``df`` with boolean column ``flag``: exactly ``ceil(p * n)`` rows per rating stratum are True.
 
-    ``df`` needs user_id, movie_id, rating and ts, with no NULL rating.  It is
-    read a few times (quartiles, prefix counts, labelling), so pass a
-    materialized table.
+    ``df`` needs user_id, movie_id, rating and ts, with no NULL rating.  The
+    rows are written once with their key, stratum and key prefix, so the hash
+    is computed once per row; the prefix counts and the labelling then read
+    plain columns of that table (and the labelling filters reach the scan).
     """
-    inner = strata_breaks(df)
-    h = draw_key(salt)
-    keyed = df.withColumn("_h", h).withColumn("_stratum", stratum_of(F.col("rating"), inner))
-    keyed = keyed.withColumn("_key", F.conv(F.substr("_h", F.lit(1), F.lit(15)), 16, 10).cast("long"))
-    n_total = df.count()
+    inner, n_total = strata_breaks(df)
     bits = _prefix_bits(n_total)
-    keyed = keyed.withColumn("_bucket", F.shiftright("_key", _KEY_BITS - bits))
+    key = F.conv(F.substr("_h", F.lit(1), F.lit(15)), 16, 10).cast("long")
+    keyed = materialize(
+        df.withColumn("_h", draw_key(salt))
+        .withColumn("_stratum", stratum_of(F.col("rating"), inner))
+        .withColumn("_key", key)
+        .withColumn("_bucket", F.shiftright("_key", _KEY_BITS - bits)),
+        "keyed",
+    )
 
     counts = keyed.groupBy("_stratum", "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     by_stratum = Window.partitionBy("_stratum")
@@ -98,11 +107,7 @@ def draw_stratified(df: DataFrame, p: float = HOLDOUT_FRACTION, salt: str = OUTE
     helper = ["_h", "_stratum", "_key", "_bucket"]
     inside = keyed.where(~boundary).withColumn(flag, below).drop(*helper)
     order = Window.partitionBy("_stratum").orderBy("_key", "_h", "user_id", "movie_id", "ts", "rating")
-    edge = (
-        keyed.where(boundary)
-        .withColumn(flag, F.row_number().over(order) <= need)
-        .drop(*helper)
-    )
+    edge = keyed.where(boundary).withColumn(flag, F.row_number().over(order) <= need).drop(*helper)
     return inside.unionByName(edge)
 
 
@@ -130,7 +135,7 @@ def warm_holdout_split(
     A drawn row stays in the hold-out only if its user and its movie both occur
     among the undrawn rows; otherwise it returns to training, so no row is lost.
     """
-    drawn = materialize(draw_stratified(rows, p, salt), "drawn")
+    drawn = draw_stratified(rows, p, salt)
     kept = drawn.where(~F.col("_cand"))
     users = kept.select("user_id").distinct().withColumn("_user_known", F.lit(True))
     movies = kept.select("movie_id").distinct().withColumn("_movie_known", F.lit(True))
@@ -152,7 +157,7 @@ def three_way_split(rows: DataFrame, p: float = HOLDOUT_FRACTION) -> DataFrame:
     """
     outer = materialize(warm_holdout_split(rows, p, OUTER_SALT, "validation", "train"), "outer", "split")
     validation = outer.where(F.col("split") == "validation")
-    rest = materialize(outer.where(F.col("split") == "train").drop("split"), "outer_train")
+    rest = outer.where(F.col("split") == "train").drop("split")
     inner = warm_holdout_split(rest, p, INNER_SALT, "test", "train")
     both = validation.select(*rows.columns, "split").unionByName(inner.select(*rows.columns, "split"))
     return materialize(both, "three_way", "split").select(*rows.columns, "split")

@@ -23,6 +23,7 @@ from cinerank.operators.effects import (
     pick_best_lambda,
 )
 from cinerank.operators.enrich import enrich_ratings, movie_dimension
+from cinerank.operators.joins import sized_broadcast
 from cinerank.operators.features import (
     add_date_features,
     add_weeks_since_first,
@@ -56,10 +57,19 @@ SCORED_COLUMNS = ["user_id", "movie_id", "ts", "rating", "prediction"]
 
 
 def rated_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Ratings with a rating and a movie id, enriched with raw and repaired catalog fields."""
-    ratings = read_ratings(spark, base).where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull())
+    """Ratings that can be modelled: a rating and a movie id are present (four columns)."""
+    ratings = read_ratings(spark, base)
+    return ratings.where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull())
+
+
+def with_catalog(rows: DataFrame, spark: SparkSession, base: str) -> DataFrame:
+    """``rows`` with title, raw genres, release_year and repaired ``genres_fixed`` of their movie.
+
+    The splits run on the four rating columns only; catalog fields are joined
+    once, here, through a size-checked broadcast of the catalog.
+    """
     dim = movie_dimension(read_movies(spark, base))
-    return enrich_ratings(ratings, dim, extra=["release_year", "genres_fixed"])
+    return rows.join(sized_broadcast(dim), "movie_id", "left")
 
 
 def model_input(spark: SparkSession, base: str) -> DataFrame:
@@ -71,10 +81,9 @@ def model_input(spark: SparkSession, base: str) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        rows = materialize(rated_rows(spark, base), "rated")
-        split = split_three_ways(rows)
+        split = split_three_ways(rated_rows(spark, base))
         firsts = shared_first_dates(split, "validation")
-        feats = add_weeks_since_first(add_date_features(split), firsts)
+        feats = add_weeks_since_first(add_date_features(with_catalog(split, spark, base)), firsts)
         out = feats.select(
             "user_id",
             "movie_id",
@@ -138,14 +147,14 @@ def split_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """Seeded 10% sample stratified by rating ('holdout') and its complement ('rest')."""
-    ratings = materialize(read_ratings(spark, base).where(F.col("rating").isNotNull()), "rated_only")
+    ratings = read_ratings(spark, base).where(F.col("rating").isNotNull())
     return draw_split(ratings, salt=OUTER_SALT).select("user_id", "movie_id", "rating", "ts", "split")
 
 
 def warm_holdout_split(spark: SparkSession, base: str) -> DataFrame:
     """10% stratified validation set whose users and movies all occur in training; written by split."""
-    rows = materialize(rated_rows(spark, base), "rated").select(*SPLIT_COLUMNS[:-1])
-    return materialize(warm_split(rows), "warm_holdout", "split").select(*SPLIT_COLUMNS)
+    labelled = with_catalog(warm_split(rated_rows(spark, base)), spark, base)
+    return materialize(labelled.select(*SPLIT_COLUMNS), "warm_holdout", "split").select(*SPLIT_COLUMNS)
 
 
 def three_way_split(spark: SparkSession, base: str) -> DataFrame:

@@ -19,8 +19,9 @@ TRIPLES_SCHEMA = StructType(
     ]
 )
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Anchored with \z: Java's $ would also match before a final line terminator.
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 _FIELD_SPACE = " \t"
 
 

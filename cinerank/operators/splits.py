@@ -148,16 +148,29 @@ def warm_holdout_split(
     return out.select(*rows.columns, "split")
 
 
-def three_way_split(rows: DataFrame, p: float = HOLDOUT_FRACTION) -> DataFrame:
-    """Validation by a warm hold-out of all rows, then test by the same rule on the rest.
+def nested_warm_splits(rows: DataFrame, p: float = HOLDOUT_FRACTION) -> tuple[DataFrame, DataFrame]:
+    """The outer warm split (written, labels train/validation) and the three-way labels (lazy).
 
-    About 81% train, 9% test and 10% validation.  The inner draw uses its own
-    salt, so the two draws are independent.  Rows come back from a table
-    written partitioned by split, ready for model fitting.
+    Validation comes from a warm hold-out of all rows; test from the same rule,
+    with its own salt, on the outer training rows.  The outer table is what
+    per-user first dates need, so callers can derive those from it and write
+    the three-way rows only once, with their features.
     """
     outer = materialize(warm_holdout_split(rows, p, OUTER_SALT, "validation", "train"), "outer", "split")
     validation = outer.where(F.col("split") == "validation")
     rest = outer.where(F.col("split") == "train").drop("split")
     inner = warm_holdout_split(rest, p, INNER_SALT, "test", "train")
     both = validation.select(*rows.columns, "split").unionByName(inner.select(*rows.columns, "split"))
+    return outer.select(*rows.columns, "split"), both
+
+
+def three_way_split(rows: DataFrame, p: float = HOLDOUT_FRACTION) -> DataFrame:
+    """Validation by a warm hold-out of all rows, then test by the same rule on the rest.
+
+    About 81% train, 9% test and 10% validation.  The inner draw uses its own
+    salt, so the two draws are independent.  Rows come back from a table
+    written partitioned by split, ready for model fitting.
+    """
+    _, both = nested_warm_splits(rows, p)
     return materialize(both, "three_way", "split").select(*rows.columns, "split")
+

@@ -24,7 +24,7 @@ from cinerank.operators import profile
 from cinerank.operators.enrich import enrich_ratings as enrich, movie_dimension
 from cinerank.operators.features import first_rating_dates
 from cinerank.operators.joins import sized_broadcast
-from cinerank.plans.modeling import model_input_features
+from cinerank.plans.modeling import feature_rows
 from cinerank.sources import read_movies, read_ratings
 
 MARGINAL_FEATURES = [
@@ -322,7 +322,7 @@ def strip_parenthetical(spark: SparkSession, base: str) -> DataFrame:
 
 def marginal_effects(spark: SparkSession, base: str) -> DataFrame:
     """Mean of rating minus the overall mean per level of each of seven features, each alone."""
-    rows = model_input_features(spark, base).where(F.col("rating").isNotNull())
+    rows = feature_rows(spark, base).where(F.col("rating").isNotNull())
     mu = float(rows.agg(F.avg("rating")).first()[0])
     return profile.marginal_effects(rows, MARGINAL_FEATURES, mu)
 

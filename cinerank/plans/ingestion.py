@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.joins import sized_broadcast
@@ -28,9 +29,16 @@ class LineCountMismatch(RuntimeError):
 
 
 def _write_pair(good: DataFrame, bad: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write both halves of one parse; the parsed lines are kept (memory, else disk) between the two writes."""
     spark = good.sparkSession
-    good.write.mode("error").parquet(f"{folder}/rows")
-    bad.write.mode("error").parquet(f"{folder}/quarantine")
+    good.persist(StorageLevel.MEMORY_AND_DISK)
+    bad.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good.write.mode("error").parquet(f"{folder}/rows")
+        bad.write.mode("error").parquet(f"{folder}/quarantine")
+    finally:
+        good.unpersist()
+        bad.unpersist()
     return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/quarantine")
 
 

@@ -32,6 +32,7 @@ from cinerank.operators.features import (
 )
 from cinerank.operators.splits import (
     OUTER_SALT,
+    nested_warm_splits,
     stratified_split as draw_split,
     three_way_split as split_three_ways,
     warm_holdout_split as warm_split,
@@ -81,8 +82,8 @@ def model_input(spark: SparkSession, base: str) -> DataFrame:
     """
 
     def build() -> DataFrame:
-        split = split_three_ways(rated_rows(spark, base))
-        firsts = shared_first_dates(split, "validation")
+        outer, split = nested_warm_splits(rated_rows(spark, base))
+        firsts = shared_first_dates(outer, "validation")
         feats = add_weeks_since_first(add_date_features(with_catalog(split, spark, base)), firsts)
         out = feats.select(
             "user_id",
@@ -158,7 +159,7 @@ def warm_holdout_split(spark: SparkSession, base: str) -> DataFrame:
 
 
 def three_way_split(spark: SparkSession, base: str) -> DataFrame:
-    """Train, test and validation (about 81/9/10), both hold-outs warm; written by split."""
+    """Train, test and validation (about 81/9/10), both hold-outs warm; read from the written model input."""
     rows = model_input(spark, base)
     return rows.select(*SPLIT_COLUMNS[:5], F.col("genres_raw").alias("genres"), "split")
 
@@ -174,14 +175,18 @@ def weeks_since_first(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def model_input_features(spark: SparkSession, base: str) -> DataFrame:
-    """Every enriched rating with all model features; tenure from the user's first date over all rows."""
+def feature_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Every enriched rating with all model features (lazy); tenure from the user's first date over all rows."""
     ratings = read_ratings(spark, base)
     dim = movie_dimension(read_movies(spark, base))
     rows = enrich_ratings(ratings, dim, extra=["release_year", "genres_fixed"])
     feats = add_weeks_since_first(add_date_features(rows), first_rating_dates(ratings))
-    out = feats.select(*MODEL_COLUMNS[:5], F.col("genres_fixed").alias("genres"), *MODEL_COLUMNS[6:])
-    return materialize(out, "model_input_features")
+    return feats.select(*MODEL_COLUMNS[:5], F.col("genres_fixed").alias("genres"), *MODEL_COLUMNS[6:])
+
+
+def model_input_features(spark: SparkSession, base: str) -> DataFrame:
+    """Every enriched rating with all model features, written as the feature table."""
+    return materialize(feature_rows(spark, base), "model_input_features")
 
 
 # ---------------------------------------------------------------- models on test

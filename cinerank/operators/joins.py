@@ -38,3 +38,15 @@ def null_safe_lookup(
     side = sized_broadcast(table.select(F.col(key).alias(side_key), *columns), max_rows)
     cond: Column = rows[key].eqNullSafe(side[side_key])
     return rows.join(side, cond, "left").drop(side_key)
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A small input file with one or two row groups is scanned by one or two
+    tasks; before CPU-heavy per-row work (hashing, parsing) its rows are
+    redistributed round-robin.  Large inputs already have enough partitions
+    and pass through unchanged, without a shuffle.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df

@@ -11,15 +11,10 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.operators.joins import sized_broadcast
+from cinerank.operators.joins import ensure_parallelism, sized_broadcast
 from cinerank.session import work_path
-from cinerank.sources import (
-    dedupe_catalog,
-    parse_movie_lines,
-    parse_rating_lines,
-    read_movie_lines,
-    read_rating_lines,
-)
+from cinerank.sources import dedupe_catalog, read_movie_lines, read_rating_lines
+from cinerank.sources.text import movie_line_fields, rating_line_fields, split_movie_fields, split_rating_fields
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +23,21 @@ class LineCountMismatch(RuntimeError):
     """Raised when written rows and quarantined lines do not add up to the input lines."""
 
 
-def _write_pair(good: DataFrame, bad: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write both halves of one parse; the parsed lines are kept (memory, else disk) between the two writes."""
-    spark = good.sparkSession
-    good.persist(StorageLevel.MEMORY_AND_DISK)
-    bad.persist(StorageLevel.MEMORY_AND_DISK)
+def _write_pair(typed: DataFrame, split, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the good rows and the quarantine of one parse.
+
+    The parsed lines are kept (memory, else disk) between the two writes, so
+    each line is parsed once; filtering the kept rows also stops the optimizer
+    from copying the parsing expressions into the filter.
+    """
+    spark = typed.sparkSession
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        good, bad = split(typed)
         good.write.mode("error").parquet(f"{folder}/rows")
         bad.write.mode("error").parquet(f"{folder}/quarantine")
     finally:
-        good.unpersist()
-        bad.unpersist()
+        typed.unpersist()
     return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/quarantine")
 
 
@@ -55,7 +54,7 @@ def check_counts(lines: DataFrame, *parts: DataFrame, what: str = "lines") -> in
 def ingest_ratings_to(spark: SparkSession, base: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse and validate the rating lines; write ``rows`` and ``quarantine`` under ``folder``."""
     lines = read_rating_lines(spark, base)
-    good, bad = _write_pair(*parse_rating_lines(lines), folder)
+    good, bad = _write_pair(rating_line_fields(ensure_parallelism(lines)), split_rating_fields, folder)
     check_counts(lines, good, bad, what="rating lines")
     return good, bad
 
@@ -63,7 +62,7 @@ def ingest_ratings_to(spark: SparkSession, base: str, folder: str) -> tuple[Data
 def ingest_movies_to(spark: SparkSession, base: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Parse the catalog lines by the three-field rule; write ``rows`` and ``quarantine``."""
     lines = read_movie_lines(spark, base)
-    good, bad = _write_pair(*parse_movie_lines(lines), folder)
+    good, bad = _write_pair(movie_line_fields(lines), split_movie_fields, folder)
     check_counts(lines, good, bad, what="movie lines")
     return good, bad
 

@@ -23,7 +23,7 @@ from cinerank.operators.effects import (
     pick_best_lambda,
 )
 from cinerank.operators.enrich import enrich_ratings, movie_dimension
-from cinerank.operators.joins import sized_broadcast
+from cinerank.operators.joins import ensure_parallelism, sized_broadcast
 from cinerank.operators.features import (
     add_date_features,
     add_weeks_since_first,
@@ -60,7 +60,7 @@ SCORED_COLUMNS = ["user_id", "movie_id", "ts", "rating", "prediction"]
 def rated_rows(spark: SparkSession, base: str) -> DataFrame:
     """Ratings that can be modelled: a rating and a movie id are present (four columns)."""
     ratings = read_ratings(spark, base)
-    return ratings.where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull())
+    return ensure_parallelism(ratings.where(F.col("rating").isNotNull() & F.col("movie_id").isNotNull()))
 
 
 def with_catalog(rows: DataFrame, spark: SparkSession, base: str) -> DataFrame:
@@ -148,7 +148,7 @@ def split_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """Seeded 10% sample stratified by rating ('holdout') and its complement ('rest')."""
-    ratings = read_ratings(spark, base).where(F.col("rating").isNotNull())
+    ratings = ensure_parallelism(read_ratings(spark, base).where(F.col("rating").isNotNull()))
     return draw_split(ratings, salt=OUTER_SALT).select("user_id", "movie_id", "rating", "ts", "split")
 
 

@@ -62,6 +62,13 @@ def rating_line_fields(lines: DataFrame) -> DataFrame:
     return typed.withColumn("_valid", valid)
 
 
+def split_rating_fields(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid typed ratings and quarantined raw lines of ``rating_line_fields`` output."""
+    good = typed.where("_valid").select("line_no", "user_id", "movie_id", "rating", "ts")
+    bad = typed.where(~F.col("_valid")).select("line_no", "value")
+    return good, bad
+
+
 def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split rating lines into typed ratings and a quarantine.
 
@@ -69,19 +76,11 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     and tabs are trimmed; user, movie and ts are decimal integers and the
     rating is a multiple of 0.5 from 0.5 to 5.  Repeated lines are all kept.
     """
-    typed = rating_line_fields(lines)
-    good = typed.where("_valid").select("line_no", "user_id", "movie_id", "rating", "ts")
-    bad = typed.where(~F.col("_valid")).select("line_no", "value")
-    return good, bad
-
+    return split_rating_fields(rating_line_fields(lines))
 
-def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split catalog lines into typed movies and a quarantine of lines without a numeric id.
 
-    A line splits at its first two ``::`` only: id, title, and the rest
-    (``::`` included) as genres.  Missing fields become empty strings and
-    title and genres are kept byte for byte.
-    """
+def movie_line_fields(lines: DataFrame) -> DataFrame:
+    """Typed fields of ``id::title::genres`` lines (NULL movie_id when the id is not an integer)."""
     parts = F.split(drop_trailing_cr(F.col("value")), "::", 3)
     field = [F.coalesce(F.get(parts, i), F.lit("")) for i in range(3)]
     typed = lines.select(
@@ -91,11 +90,26 @@ def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field[1].alias("title"),
         field[2].alias("genres"),
     )
+    return typed
+
+
+def split_movie_fields(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed catalog rows and quarantined raw lines of ``movie_line_fields`` output."""
     good = typed.where(F.col("movie_id").isNotNull()).select("line_no", "movie_id", "title", "genres")
     bad = typed.where(F.col("movie_id").isNull()).select("line_no", "value")
     return good, bad
 
 
+def parse_movie_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split catalog lines into typed movies and a quarantine of lines without a numeric id.
+
+    A line splits at its first two ``::`` only: id, title, and the rest
+    (``::`` included) as genres.  Missing fields become empty strings and
+    title and genres are kept byte for byte.
+    """
+    return split_movie_fields(movie_line_fields(lines))
+
+
 def dedupe_catalog(catalog: DataFrame) -> DataFrame:
     """One row per movie_id: the catalog line with the highest line_no wins.
 

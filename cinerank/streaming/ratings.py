@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from cinerank.session import work_path
 from cinerank.sources import LINES_SCHEMA
-from cinerank.sources.text import rating_line_fields
+from cinerank.operators.joins import ensure_parallelism
+from cinerank.sources.text import rating_line_fields, split_rating_fields
 
 
 def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None, name_filter: str | None) -> DataFrame:
@@ -28,10 +29,9 @@ def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None,
 
 def ingest_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Write one micro-batch: valid rows to ``sink/rows``, rejected lines to ``sink/quarantine``."""
-    typed = rating_line_fields(batch).persist()
+    typed = rating_line_fields(ensure_parallelism(batch)).persist()
     try:
-        good = typed.where("_valid").select("line_no", "user_id", "movie_id", "rating", "ts")
-        bad = typed.where(~F.col("_valid")).select("line_no", "value")
+        good, bad = split_rating_fields(typed)
         good.write.mode("overwrite").parquet(f"{sink}/rows/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{sink}/quarantine/batch_id={batch_id}")
     finally:

@@ -66,6 +66,8 @@ class MovieUserTotals:
     lambdas: list[float]
     movies: DataFrame
     users: DataFrame
+    movies_side: DataFrame | None = None
+    users_side: DataFrame | None = None
 
     def index(self, lam: float) -> int:
         return self.lambdas.index(lam)
@@ -78,10 +80,16 @@ class MovieUserTotals:
         return F.coalesce(F.col(_lam_name(i)) / (F.col("n_u") + F.lit(lam)), F.lit(0.0))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the movie and user totals looked up (NULL where unseen)."""
-        movies = sized_broadcast(self.movies)
-        with_movie = rows.join(movies, "movie_id", "left")
-        return with_movie.join(sized_broadcast(self.users), "user_id", "left")
+        """``rows`` with the movie and user totals looked up (NULL where unseen).
+
+        Whether each side is broadcast is decided once, from its row count.
+        """
+        if self.movies_side is None:
+            self.movies_side = sized_broadcast(self.movies)
+        if self.users_side is None:
+            self.users_side = sized_broadcast(self.users)
+        with_movie = rows.join(self.movies_side, "movie_id", "left")
+        return with_movie.join(self.users_side, "user_id", "left")
 
 
 def fit_movie_user(train: DataFrame, mu: float, lambdas: list[float]) -> MovieUserTotals:
@@ -143,7 +151,9 @@ class EffectsModel:
             "b_user", self.totals.b_user(self.lam)
         )
         for feature, name, table in self.small:
-            out = null_safe_lookup(out, table, feature, [name]).withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
+            out = null_safe_lookup(out, table, feature, [name], checked=True).withColumn(
+                name, F.coalesce(F.col(name), F.lit(0.0))
+            )
         return out
 
     def baseline(self, upto: int | None = None) -> Column:
@@ -210,11 +220,11 @@ def fit_small_stages(model: EffectsModel, train: DataFrame) -> EffectsModel:
         cur = residual
         r = F.col("_r")
         for prev_feature, prev_name, table in model.small:
-            cur = null_safe_lookup(cur, table, prev_feature, [prev_name])
+            cur = null_safe_lookup(cur, table, prev_feature, [prev_name], checked=True)
             r = r - F.coalesce(F.col(prev_name), F.lit(0.0))
         table = materialize(
             cur.groupBy(feature).agg((F.sum(r) / F.count(F.lit(1))).alias(name), F.count(F.lit(1)).alias("n")),
             f"effect_{feature}",
         )
-        model.small.append((feature, name, table))
+        model.small.append((feature, name, sized_broadcast(table)))
     return model

@@ -28,14 +28,18 @@ def null_safe_lookup(
     key: str,
     columns: list[str],
     max_rows: int = BROADCAST_MAX_ROWS,
+    checked: bool = False,
 ) -> DataFrame:
     """Left join ``table`` on ``key`` with NULL matching NULL (a NULL level is a level).
 
     ``table`` has one row per key.  Its key is renamed before the join so the
-    result keeps ``rows``' own key column unchanged.
+    result keeps ``rows``' own key column unchanged.  ``checked`` says the
+    table already went through ``sized_broadcast``, so it is not counted again.
     """
     side_key = f"_lk_{key}"
-    side = sized_broadcast(table.select(F.col(key).alias(side_key), *columns), max_rows)
+    side = table.select(F.col(key).alias(side_key), *columns)
+    if not checked:
+        side = sized_broadcast(side, max_rows)
     cond: Column = rows[key].eqNullSafe(side[side_key])
     return rows.join(side, cond, "left").drop(side_key)
 

@@ -73,6 +73,9 @@ def test_smoothing_job_matches_direct_fit(spark):
     rng = np.random.default_rng(4)
     pts = [("s", int(x), float(y)) for x, y in zip(range(0, 400, 7), rng.normal(3.5, 0.2, 58))]
     pts += [("tiny", 1, 3.0), ("tiny", 2, 3.5)]
+    long_x = np.arange(2500)
+    long_y = np.sin(long_x / 200.0) + rng.normal(0, 0.1, len(long_x))
+    pts += [("long", int(x), float(y)) for x, y in zip(long_x, long_y)]  # fitted in three blocks
     df = spark.createDataFrame(pts, "series string, x long, avg double")
     got = {(r["series"], r["x"]): r["fitted"] for r in smooth_series(df).collect()}
     xs = np.array([p[1] for p in pts if p[0] == "s"], dtype=float)
@@ -81,4 +84,8 @@ def test_smoothing_job_matches_direct_fit(spark):
     for x, w in zip(xs, want):
         assert got[("s", int(x))] == pytest.approx(w, rel=1e-12)
     assert got[("tiny", 1)] is None and got[("tiny", 2)] is None
+    want_long = loess_fit(long_x.astype(float), long_y)
+    assert len([k for k in got if k[0] == "long"]) == len(long_x)
+    for x, w in zip(long_x, want_long):
+        assert got[("long", int(x))] == pytest.approx(w, rel=1e-12)
     assert df.where(F.col("series") == "s").count() == len(xs)

@@ -330,3 +330,46 @@ def marginal_effects(spark: SparkSession, base: str) -> DataFrame:
 def effect_histograms(spark: SparkSession, base: str) -> DataFrame:
     """Equal-width histograms of the marginal effects: 10 bins for movie and user, 15 otherwise."""
     return profile.effect_histogram(marginal_effects(spark, base), HISTOGRAM_BINS, HISTOGRAM_DEFAULT_BINS)
+
+
+# ---------------------------------------------------------------- activity and repeats
+
+# Bands of ratings per user: (label, lowest count, highest count); the last is open-ended.
+ACTIVITY_BANDS = [("1", 1, 1), ("2-5", 2, 5), ("6-20", 6, 20), ("21-100", 21, 100), ("over 100", 101, None)]
+
+
+def user_activity_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Users grouped by how many ratings they gave: users, ratings, share of all ratings, mean rating.
+
+    Sizes the cold-start problem: the warm hold-out returns the rows of users
+    too thin to be held out to training.
+    """
+    per_user = _rated(spark, base).groupBy("user_id").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
+    band = F.lit(None).cast("string")
+    for label, lo, hi in reversed(ACTIVITY_BANDS):
+        cond = F.col("c") >= lo if hi is None else F.col("c").between(lo, hi)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    bands = per_user.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("users"), F.sum("c").alias("n"), (F.sum("s") / F.sum("c")).alias("avg")
+    )
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return bands.select("band", "users", "n", share.alias("share"), "avg")
+
+
+def rerate_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How often a user rates the same movie again, and whether the value changes.
+
+    One row: pairs rated more than once, rows in those pairs, pairs whose
+    values differ, and the mean spread (highest minus lowest value) over the
+    repeated pairs.  Decides whether repeats should count once in a model.
+    """
+    pairs = _rated(spark, base).groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("c"), F.min("rating").alias("lo"), F.max("rating").alias("hi")
+    )
+    repeated = pairs.where(F.col("c") > 1)
+    return repeated.agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("rows"),
+        F.count_if(F.col("hi") > F.col("lo")).alias("changed"),
+        F.avg(F.col("hi") - F.col("lo")).alias("mean_spread"),
+    )

@@ -181,6 +181,28 @@ def genre_stats(spark: SparkSession, base: str) -> DataFrame:
     return profile.tag_stats(read_ratings(spark, base), read_movies(spark, base)).select("genre", "avg", "n", "movies")
 
 
+def genre_time_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating and count per single raw genre tag and UTC calendar year rated.
+
+    Shows whether genre effects drift over the years a model treats as one
+    fixed effect.  Ratings are summed per (movie, year) before the catalog
+    join and the tag explode, so the explode sees one row per movie and year.
+    A missing timestamp is a NULL year; a movie missing from the catalog is a
+    NULL tag.
+    """
+    year = F.year(date_expr("ts"))
+    totals = (
+        _rated(spark, base)
+        .groupBy("movie_id", year.alias("year_rated"))
+        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    )
+    dim = sized_broadcast(read_movies(spark, base).select("movie_id", "genres"))
+    tags = totals.join(dim, "movie_id", "left").select(
+        "year_rated", "s", "n", F.explode_outer(F.split("genres", profile.GENRE_SEPARATOR, -1)).alias("genre")
+    )
+    return tags.groupBy("genre", "year_rated").agg((F.sum("s") / F.sum("n")).alias("avg"), F.sum("n").alias("n"))
+
+
 def formatted_genre_means(spark: SparkSession, base: str) -> DataFrame:
     """Per genre tag: mean rounded half to even to two decimals, and as text."""
     g = genre_stats(spark, base).where(F.col("genre").isNotNull())
@@ -280,6 +302,29 @@ def first_rating_date(spark: SparkSession, base: str) -> DataFrame:
     return first_rating_dates(read_ratings(spark, base))
 
 
+def days_since_first(spark: SparkSession, base: str) -> DataFrame:
+    """Each rated row with its UTC date, the user's first rating date and the days between.
+
+    The first date is the earliest over the user's rated, dated rows, found by
+    a grouped aggregate joined back on user_id (a heavy user's rows are split
+    by adaptive execution, not sorted in one window task).  Rows without a
+    timestamp keep NULL dates.  Grouping this table by days_since_first gives
+    the tenure profile.
+    """
+    rated = _rated(spark, base)
+    firsts = first_rating_dates(rated)
+    d = date_expr("ts")
+    return rated.join(firsts, "user_id", "left").select(
+        "user_id",
+        "movie_id",
+        "ts",
+        "rating",
+        d.alias("date_rated"),
+        "first_rated",
+        F.datediff(d, F.col("first_rated")).cast("int").alias("days_since_first"),
+    )
+
+
 def epoch_to_date(spark: SparkSession, base: str) -> DataFrame:
     """Each rating's UTC date, whatever the session time zone."""
     r = read_ratings(spark, base)

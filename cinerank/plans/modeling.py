@@ -220,6 +220,50 @@ def model_movie_user(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def staged_model(spark: SparkSession, base: str, stages: int) -> DataFrame:
+    """Test rows scored by regularized movie and user effects plus the first ``stages`` later stages, clamped.
+
+    The model is the one fitted for the ledger, cut after ``stages`` of its
+    small stages; nothing is refitted, so each prediction equals that model's
+    row of the ledger.
+    """
+    fit = fitted_effects(spark, base)
+    m = fit.model
+    cut = EffectsModel(m.mu, m.lam, m.totals, m.small[:stages])
+    test = fit.rows.where(F.col("split") == "test")
+    return cut.predict(test, keep=SCORED_COLUMNS[:4])
+
+
+def model_regularized(spark: SparkSession, base: str) -> DataFrame:
+    """Model 3 on test: mu plus movie and user effects shrunk with the chosen lambda, clamped."""
+    return staged_model(spark, base, 0)
+
+
+def model_release_year(spark: SparkSession, base: str) -> DataFrame:
+    """Model 4 on test: Model 3 plus the release-year effect, clamped."""
+    return staged_model(spark, base, 1)
+
+
+def model_age(spark: SparkSession, base: str) -> DataFrame:
+    """Model 5 on test: Model 4 plus the effect of the movie's age when rated, clamped."""
+    return staged_model(spark, base, 2)
+
+
+def model_week(spark: SparkSession, base: str) -> DataFrame:
+    """Model 6 on test: Model 5 plus the rating-week effect, clamped."""
+    return staged_model(spark, base, 3)
+
+
+def model_tenure(spark: SparkSession, base: str) -> DataFrame:
+    """Model 7 on test: Model 6 plus one weeks-since-first-rating curve shared by all users, clamped."""
+    return staged_model(spark, base, 4)
+
+
+def model_genres(spark: SparkSession, base: str) -> DataFrame:
+    """Model 8 on test: Model 7 plus the effect of the whole repaired genre string, clamped."""
+    return staged_model(spark, base, 5)
+
+
 def lambda_sweep(spark: SparkSession, base: str) -> DataFrame:
     """Test RMSE of regularized movie plus user effects for lambda 1 to 6 by 0.25, unclamped."""
     return fitted_effects(spark, base).sweep.select("lambda", "rmse")

@@ -89,3 +89,29 @@ def test_smoothing_job_matches_direct_fit(spark):
     for x, w in zip(long_x, want_long):
         assert got[("long", int(x))] == pytest.approx(w, rel=1e-12)
     assert df.where(F.col("series") == "s").count() == len(xs)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_trend_points_match_the_four_profiles(spark, data_root, folder):
+    import os
+
+    from cinerank.plans import exploration
+    from cinerank.plans.reports import trend_points
+
+    base = os.path.join(data_root, folder)
+    got = {(r["series"], r["x"]): (r["avg"], r["n"]) for r in trend_points(spark, base).collect()}
+    want = {}
+    for r in exploration.release_year_stats(spark, base).collect():
+        if r["release_year"] is not None and 2.0 <= r["avg"] <= 4.5:
+            want[("release_year", r["release_year"])] = (r["avg"], r["n"])
+    for r in exploration.age_stats(spark, base).collect():
+        if r["age_rated"] is not None:
+            want[("age_rated", r["age_rated"])] = (r["avg"], r["n"])
+    epoch = __import__("datetime").date(1970, 1, 1)
+    for name, key in (("date_rated", exploration.daily_stats), ("week_rated", exploration.weekly_stats)):
+        for r in key(spark, base).collect():
+            if r[name] is not None:
+                want[(name, (r[name] - epoch).days)] = (r["avg"], r["n"])
+    assert got.keys() == want.keys()
+    for k, (avg, n) in want.items():
+        assert got[k][1] == n and got[k][0] == pytest.approx(avg, rel=1e-12), k

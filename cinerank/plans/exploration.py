@@ -58,12 +58,20 @@ def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Requested relative error of the approximate distinct counts.  Spark turns it
+# into HyperLogLog++ precision 15 (2^15 registers, about 0.58% standard
+# error), so a 2% error is 3.5 standard errors away; the next precision up
+# doubles the work for accuracy the summary does not need.
+APPROX_DISTINCT_RSD = 0.0065
+
+
 def approx_dataset_summary(spark: SparkSession, base: str) -> DataFrame:
-    """dataset_summary with HyperLogLog++ distinct counts (0.5% standard error) for huge inputs."""
+    """dataset_summary with HyperLogLog++ distinct counts (about 0.6% standard error) for huge inputs."""
     r = _rated(spark, base)
+    rsd = APPROX_DISTINCT_RSD
     return r.agg(
-        F.approx_count_distinct("user_id", 0.005).cast("long").alias("users"),
-        (F.approx_count_distinct("movie_id", 0.005) + F.max(F.col("movie_id").isNull().cast("long"))).cast("long").alias("movies"),
+        F.approx_count_distinct("user_id", rsd).cast("long").alias("users"),
+        (F.approx_count_distinct("movie_id", rsd) + F.max(F.col("movie_id").isNull().cast("long"))).cast("long").alias("movies"),
         F.count(F.lit(1)).alias("n"),
         F.avg("rating").alias("avg"),
     )

@@ -115,3 +115,17 @@ def test_trend_points_match_the_four_profiles(spark, data_root, folder):
     assert got.keys() == want.keys()
     for k, (avg, n) in want.items():
         assert got[k][1] == n and got[k][0] == pytest.approx(avg, rel=1e-12), k
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approximate_summary_is_within_two_percent(spark, data_root, folder):
+    import os
+
+    from cinerank.plans import exploration
+
+    base = os.path.join(data_root, folder)
+    exact = exploration.dataset_summary(spark, base).first()
+    approx = exploration.approx_dataset_summary(spark, base).first()
+    for col in ("users", "movies"):
+        assert abs(approx[col] - exact[col]) <= 0.02 * exact[col], col
+    assert approx["n"] == exact["n"] and approx["avg"] == pytest.approx(exact["avg"], rel=1e-12)

@@ -344,6 +344,34 @@ def validate_effects(spark: SparkSession, base: str) -> DataFrame:
     return fit.model.predict(rows, keep=SCORED_COLUMNS[:4])
 
 
+# Bands of a user's training ratings: (label, lowest count, highest count); the last is open-ended.
+TRAINING_BANDS = [("1", 1, 1), ("2-5", 2, 5), ("6-20", 6, 20), ("21-100", 21, 100), ("over 100", 101, None)]
+
+
+def validation_error_by_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Validation RMSE of the clamped effects model per band of the user's training ratings.
+
+    band, users, n (validation rows), rmse.  Shows how much worse the model
+    does for users with few training ratings, whose user effect is shrunk
+    hardest.  The training count is the n_u of the fitted user totals, so no
+    extra pass over training is needed.
+    """
+    fit = fitted_effects(spark, base)
+    m = fit.model
+    keys = [f for f, _, _ in m.small]
+    rows = fit.rows.where(F.col("split") == "validation").select("user_id", "movie_id", "rating", *keys)
+    scored = m.attach(rows)
+    band = F.lit(None).cast("string")
+    for label, lo, hi in reversed(TRAINING_BANDS):
+        cond = F.col("n_u") >= lo if hi is None else F.col("n_u").between(lo, hi)
+        band = F.when(cond, F.lit(label)).otherwise(band)
+    return scored.groupBy(band.alias("band")).agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("n"),
+        rmse(clamp(m.baseline()), F.col("rating")).alias("rmse"),
+    )
+
+
 def scored_validation(spark: SparkSession, base: str) -> DataFrame:
     """Validation rows with title and the clamped effects prediction."""
     fit = fitted_effects(spark, base)

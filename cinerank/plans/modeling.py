@@ -337,6 +337,44 @@ def model_ledger(spark: SparkSession, base: str) -> DataFrame:
     return materialize(ledger, "model_ledger")
 
 
+def stage_prediction_ranges(spark: SparkSession, base: str) -> DataFrame:
+    """Range of each unclamped model's test predictions, from Model 2 to Model 8.
+
+    step and model as in the ledger, min_pred, max_pred, n_below (under 0.5)
+    and n_above (over 5): how far each added effect pushes predictions out of
+    the star range before clamping.  One scoring pass serves every model.
+    """
+    fit = fitted_effects(spark, base)
+    m = fit.model
+    t = fit.totals
+    keys = [f for f, _, _ in m.small]
+    test = fit.rows.where(F.col("split") == "test").select("user_id", "movie_id", "rating", *keys)
+    scored = m.attach(test)
+    models = [(3, F.lit(fit.mu) + t.b_movie(0.0) + t.b_user(0.0))]
+    models += [(5 + k, m.baseline(k)) for k in range(len(m.small) + 1)]
+    aggs = []
+    for i, (_, p) in enumerate(models):
+        aggs += [
+            F.min(p).alias(f"lo{i}"),
+            F.max(p).alias(f"hi{i}"),
+            F.count_if(p < 0.5).alias(f"below{i}"),
+            F.count_if(p > 5.0).alias(f"above{i}"),
+        ]
+    wide = scored.agg(*aggs)
+    items = [
+        F.struct(
+            F.lit(step).cast("int").alias("step"),
+            F.lit(LEDGER_NAMES[step - 1]).alias("model"),
+            F.col(f"lo{i}").alias("min_pred"),
+            F.col(f"hi{i}").alias("max_pred"),
+            F.col(f"below{i}").alias("n_below"),
+            F.col(f"above{i}").alias("n_above"),
+        )
+        for i, (step, _) in enumerate(models)
+    ]
+    return wide.select(F.explode(F.array(*items)).alias("r")).select("r.*")
+
+
 def validate_effects(spark: SparkSession, base: str) -> DataFrame:
     """Validation rows scored by the fitted eight-part model (clamped), without refitting."""
     fit = fitted_effects(spark, base)

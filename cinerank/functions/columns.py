@@ -39,8 +39,8 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_to_date(ts: Column | str) -> Column:
-    """UTC calendar date of epoch seconds, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(_col(ts) / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of epoch seconds, whatever the session time zone; NULL for seconds beyond any date."""
+    return F.date_from_unix_date(F.floor(_col(ts) / SECONDS_PER_DAY).try_cast("int"))
 
 
 def round_to_week(d: Column | str) -> Column:

@@ -18,6 +18,8 @@ BROADCAST_MAX_ROWS = 500_000
 # Estimated bytes a broadcast side may take.  A wide side (a key and many
 # numbers) gets a lower row bound than a narrow one.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
+# Scan partitions (128 MB each by default) below which an input is small enough to reshuffle.
+SMALL_PARTITIONS = 16
 
 
 # Bytes assumed for a variable-length value beyond its 8-byte slot: Spark's
@@ -77,8 +79,8 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
 
     A small input file with one or two row groups is scanned by one or two
     tasks; before CPU-heavy per-row work (hashing, parsing) its rows are
-    redistributed round-robin.  Large inputs already have enough partitions
-    and pass through unchanged, without a shuffle.
+    redistributed round-robin.  An input of ``SMALL_PARTITIONS`` or more passes
+    through without a shuffle, however many cores there are.
     """
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    return df.repartition(want) if df.rdd.getNumPartitions() < min(want, SMALL_PARTITIONS) else df

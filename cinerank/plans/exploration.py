@@ -139,7 +139,7 @@ def release_year_stats(spark: SparkSession, base: str) -> DataFrame:
 def age_stats(spark: SparkSession, base: str) -> DataFrame:
     """Mean rating and count per movie age when rated (negative ages floored to 0)."""
     rated = _rated(spark, base)
-    per_year = rated.groupBy("movie_id", date_expr("ts").alias("d")).agg(
+    per_year = rated.groupBy("movie_id", F.trunc(date_expr("ts"), "year").alias("d")).agg(
         F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n")
     )
     dim = sized_broadcast(movie_dimension(read_movies(spark, base)).select("movie_id", "release_year"))
@@ -416,7 +416,7 @@ def rerate_audit(spark: SparkSession, base: str) -> DataFrame:
     values differ, and the mean spread (highest minus lowest value) over the
     repeated pairs.  Decides whether repeats should count once in a model.
     """
-    pairs = _rated(spark, base).groupBy("user_id", "movie_id").agg(
+    pairs = _rated(spark, base).where(F.col("movie_id").isNotNull()).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("c"), F.min("rating").alias("lo"), F.max("rating").alias("hi")
     )
     repeated = pairs.where(F.col("c") > 1)

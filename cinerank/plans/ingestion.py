@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators.joins import ensure_parallelism, sized_broadcast
@@ -24,21 +23,12 @@ class LineCountMismatch(RuntimeError):
 
 
 def _write_pair(typed: DataFrame, split, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the good rows and the quarantine of one parse.
+    """Write parsed lines once, valid rows and quarantine in a folder each; returns both.
 
-    The parsed lines are kept (memory, else disk) between the two writes, so
-    each line is parsed once; filtering the kept rows also stops the optimizer
-    from copying the parsing expressions into the filter.
+    One parse and one write; each side then reads only its own folder.
     """
-    spark = typed.sparkSession
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good, bad = split(typed)
-        good.write.mode("error").parquet(f"{folder}/rows")
-        bad.write.mode("error").parquet(f"{folder}/quarantine")
-    finally:
-        typed.unpersist()
-    return spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/quarantine")
+    typed.write.mode("error").partitionBy("_valid").parquet(folder)
+    return split(typed.sparkSession.read.schema(typed.schema).parquet(folder))
 
 
 def check_counts(lines: DataFrame, *parts: DataFrame, what: str = "lines") -> int:

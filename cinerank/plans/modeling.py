@@ -102,7 +102,7 @@ def model_input(spark: SparkSession, base: str) -> DataFrame:
         )
         return materialize(out, "model_input", "split")
 
-    return memoize(spark, ("model_input", base), build)
+    return memoize(spark, "model_input", base, build)
 
 
 @dataclass
@@ -136,7 +136,7 @@ def fitted_effects(spark: SparkSession, base: str) -> FittedEffects:
         spark.createDataFrame([(mu, best_lam)], "mu double, lambda double").write.parquet(f"{model_dir}/params")
         return FittedEffects(rows, mu, totals, sweep, best_lam, best_rmse, model, model_dir)
 
-    return memoize(spark, ("fitted_effects", base), build)
+    return memoize(spark, "fitted_effects", base, build)
 
 
 def split_rows(spark: SparkSession, base: str, split: str) -> DataFrame:
@@ -434,7 +434,7 @@ def residual_triples_written(spark: SparkSession, base: str) -> tuple[DataFrame,
             write_triples(table.where(F.col("split") == split), f"{folder}/{split}")
         return table, folder
 
-    return memoize(spark, ("residual_triples", base), build)
+    return memoize(spark, "residual_triples", base, build)
 
 
 def residual_triples(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import threading
 import uuid
@@ -44,6 +45,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/cinerank-{_RUN_ID}/{name}-{uuid.uuid4().hex[:8]}"
 
 
+def stream_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a stream over ``source`` keeps its output and progress from run to run."""
+    root = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+    return f"{root}/cinerank-streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
+def table_version(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("ratings", "movies")) -> str:
+    """A digest of the files behind the tables of a folder: their paths, sizes and modification times."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for table in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
+        found = path.getFileSystem(conf).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def materialize(df: DataFrame, name: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -60,9 +80,12 @@ def materialize(df: DataFrame, name: str, partition_by: str | list[str] | None =
     return spark.read.parquet(path)
 
 
-def memoize(spark: SparkSession, key: tuple, build: Callable[[], T]) -> T:
-    """Build a value once per Spark application and key (e.g. a fitted model of one input)."""
-    full = (spark.sparkContext.applicationId, *key)
+def memoize(spark: SparkSession, name: str, folder: str, build: Callable[[], T]) -> T:
+    """Build a value once per Spark application and state of the tables in ``folder`` (e.g. a fitted model).
+
+    A table that grew or changed is another input, so results never come from old rows.
+    """
+    full = (spark.sparkContext.applicationId, name, folder, table_version(spark, folder))
     with _MEMO_LOCK:
         if full in _MEMO:
             return _MEMO[full]

@@ -12,18 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.session import work_path
+from cinerank.session import stream_path
 from cinerank.sources import LINES_SCHEMA
 from cinerank.operators.joins import ensure_parallelism
 from cinerank.sources.text import rating_line_fields, split_rating_fields
 
 
-def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None, name_filter: str | None) -> DataFrame:
+def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if name_filter:
-        reader = reader.option("pathGlobFilter", name_filter)
     return reader.parquet(source)
 
 
@@ -44,10 +42,9 @@ def run_rating_ingest_stream(
     sink: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    name_filter: str | None = None,
 ) -> None:
     """Process every line file available under ``source`` and stop (resumes from ``checkpoint``)."""
-    lines = _line_stream(spark, source, files_per_batch, name_filter)
+    lines = _line_stream(spark, source, files_per_batch)
     query = (
         lines.writeStream.foreachBatch(lambda df, bid: ingest_batch(df, bid, sink))
         .option("checkpointLocation", checkpoint)
@@ -73,14 +70,13 @@ def run_movie_stats_stream(
     sink: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    name_filter: str | None = None,
 ) -> None:
     """Keep per-movie sum and count of valid ratings up to date; state lives in the checkpoint.
 
     The aggregate emits, per batch, only the movies whose totals changed
     (update mode); the state store holds one row per movie.
     """
-    lines = _line_stream(spark, source, files_per_batch, name_filter)
+    lines = _line_stream(spark, source, files_per_batch)
     valid = rating_line_fields(lines).where("_valid")
     totals = valid.groupBy("movie_id").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
     query = (
@@ -100,15 +96,28 @@ def current_movie_stats(spark: SparkSession, sink: str) -> DataFrame:
     return latest.select("movie_id", (F.col("t.s") / F.col("t.n")).alias("avg"), F.col("t.n").alias("n"))
 
 
+def _delivery(base: str) -> str:
+    """The rating lines of ``base`` for a stream, whether they are one file or a folder of part files.
+
+    A stream takes a folder or a pattern, not a single file; this pattern has the table as its only match.
+    """
+    return f"{base.rstrip('/')}/rating_lines.parque[t]"
+
+
 def ingest_ratings_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The rating lines of ``base`` read as a stream into a table and a quarantine."""
-    sink = work_path(spark, "rating_stream")
-    run_rating_ingest_stream(spark, base, f"{sink}/out", f"{sink}/checkpoint", name_filter="rating_lines.parquet")
+    """The rating lines of ``base`` read as a stream into a table and a quarantine.
+
+    Output and progress of one input keep their place under the checkpoint
+    folder, so a later run goes on where the last one stopped.  Deliveries add
+    files; files already read are not read again.
+    """
+    sink = stream_path(spark, "rating_stream", base)
+    run_rating_ingest_stream(spark, _delivery(base), f"{sink}/out", f"{sink}/checkpoint")
     return read_stream_results(spark, f"{sink}/out").select("line_no", "user_id", "movie_id", "rating", "ts")
 
 
 def movie_stats_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Per-movie mean rating and count kept up to date from the rating lines of ``base``."""
-    sink = work_path(spark, "movie_stats_stream")
-    run_movie_stats_stream(spark, base, f"{sink}/out", f"{sink}/checkpoint", name_filter="rating_lines.parquet")
+    """Per-movie mean rating and count kept up to date from the rating lines of ``base``; resumes like the ingest."""
+    sink = stream_path(spark, "movie_stats_stream", base)
+    run_movie_stats_stream(spark, _delivery(base), f"{sink}/out", f"{sink}/checkpoint")
     return current_movie_stats(spark, f"{sink}/out")

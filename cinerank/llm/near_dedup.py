@@ -131,7 +131,7 @@ def _candidates(members: DataFrame) -> DataFrame:
     return (
         members.join(pivots, "key")
         .filter("id <> pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), "size", "n", "pivot_n")
+        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), "n", "pivot_n")
     )
 
 
@@ -160,23 +160,26 @@ def _cross_links(size: int, percent: int):
 
 
 def _rest_of_families(
-    members: DataFrame, pairs: DataFrame, links: DataFrame, suspects: DataFrame, size: int, percent: int
+    members: DataFrame, links: DataFrame, suspects: DataFrame, size: int, percent: int
 ) -> DataFrame:
     """Links between components of one family of candidates that comparing with pivots did not find.
 
-    A family is a connected component of the candidate pairs.  In each, all
+    A family holds the documents that shared buckets connect.  In each, all
     documents outside the component with the most members are compared with
     every member of another component.
     """
     roots = connected_components(links)
     named = members.filter(F.col("size") > PIVOTS + 1).join(roots.withColumnRenamed("node", "id"), "id", "left")
     named = named.select("key", "id", F.coalesce("component", "id").alias("root"))
-    open_keys = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = materialize(named.join(open_keys.select("key"), "key", "left_semi").select("id", "root").distinct(), "open")
-    if left.isEmpty():
+    open_keys = named.groupBy("key").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("first")
+    ).filter("low < high")
+    found = named.join(open_keys.select("key", "first"), "key").select("id", "root", "first").distinct()
+    found = materialize(found, "open")
+    if found.isEmpty():
         return links
-    families = connected_components(pairs.filter(F.col("size") > PIVOTS + 1))
-    left = left.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
+    families = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    left = found.select("id", "root").distinct().join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
     sizes = left.groupBy("family", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
     rows = materialize(left.join(main, "family").join(suspects, "id"), "families")
@@ -223,9 +226,9 @@ def near_duplicates(
         "suspects",
     )
     pairs = _candidates(members).filter(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-    pairs = materialize(pairs.groupBy("a", "b").agg(F.max("size").alias("size")), "pairs")
-    links = materialize(_confirm(pairs.select("a", "b"), suspects, shingle, percent), "links")
-    roots = connected_components(_rest_of_families(members, pairs, links, suspects, shingle, percent))
+    pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
+    links = materialize(_confirm(pairs, suspects, shingle, percent), "links")
+    roots = connected_components(_rest_of_families(members, links, suspects, shingle, percent))
     grouped = sketches.select("id", "n", "digest").join(
         classes.select("digest", F.col("id").alias("head")), "digest", "left"
     )

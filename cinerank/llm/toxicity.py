@@ -27,7 +27,7 @@ from cinerank.llm.words import _LOWER, mix, span_hashes, utf8_of, word_spans
 BUCKETS = 1 << 18
 DIMENSIONS = 8
 GRAMS = (3, 4, 5)
-SAMPLE = 8000
+SAMPLE = 5000
 THRESHOLD = 0.3
 _LONGEST = 40
 

@@ -124,14 +124,25 @@ def _confirm(pairs: DataFrame, suspects: DataFrame, size: int, percent: int) ->
 
 
 def _candidates(members: DataFrame) -> DataFrame:
-    """Pairs of each bucket member with the bucket's first members in a random order."""
+    """Pairs of each bucket member with the bucket's first members in a random order.
+
+    The first members travel as one short list per bucket, so the join makes
+    one row per member, however many of them it is compared with.
+    """
     order = Window.partitionBy("key").orderBy(F.xxhash64("id"), "id")
-    pivots = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PIVOTS)
-    pivots = pivots.select("key", F.col("id").alias("pivot"), F.col("n").alias("pivot_n"))
+    first = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= PIVOTS)
+    pivots = first.groupBy("key").agg(F.collect_list(F.struct("id", "n")).alias("pivots"))
     return (
         members.join(pivots, "key")
-        .filter("id <> pivot")
-        .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b"), "size", "n", "pivot_n")
+        .select("id", "size", "n", F.explode("pivots").alias("pivot"))
+        .filter("id <> pivot.id")
+        .select(
+            F.least("id", "pivot.id").alias("a"),
+            F.greatest("id", "pivot.id").alias("b"),
+            "size",
+            "n",
+            F.col("pivot.n").alias("pivot_n"),
+        )
     )
 
 

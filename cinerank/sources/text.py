@@ -80,7 +80,7 @@ def parse_rating_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def movie_line_fields(lines: DataFrame) -> DataFrame:
-    """Typed fields of ``id::title::genres`` lines (NULL movie_id when the id is not an integer)."""
+    """Typed fields of ``id::title::genres`` lines plus ``_valid``: whether the id is an integer."""
     parts = F.split(drop_trailing_cr(F.col("value")), "::", 3)
     field = [F.coalesce(F.get(parts, i), F.lit("")) for i in range(3)]
     typed = lines.select(
@@ -90,13 +90,13 @@ def movie_line_fields(lines: DataFrame) -> DataFrame:
         field[1].alias("title"),
         field[2].alias("genres"),
     )
-    return typed
+    return typed.withColumn("_valid", F.col("movie_id").isNotNull())
 
 
 def split_movie_fields(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed catalog rows and quarantined raw lines of ``movie_line_fields`` output."""
-    good = typed.where(F.col("movie_id").isNotNull()).select("line_no", "movie_id", "title", "genres")
-    bad = typed.where(F.col("movie_id").isNull()).select("line_no", "value")
+    good = typed.where("_valid").select("line_no", "movie_id", "title", "genres")
+    bad = typed.where(~F.col("_valid")).select("line_no", "value")
     return good, bad
 
 

@@ -144,16 +144,21 @@ class EffectsModel:
     totals: MovieUserTotals
     small: list[tuple[str, str, DataFrame]] = field(default_factory=list)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with every effect as a column (0 where the level is unseen in training)."""
+    def attach(self, rows: DataFrame, unseen: str = "zero") -> DataFrame:
+        """``rows`` with every effect as a column.
+
+        A level unseen in training has the effect 0.  With ``unseen="null"`` a
+        level of the stages after movie and user keeps NULL instead, and so
+        does the prediction.
+        """
         out = self.totals.attach(rows)
         out = out.withColumn("b_movie", self.totals.b_movie(self.lam)).withColumn(
             "b_user", self.totals.b_user(self.lam)
         )
         for feature, name, table in self.small:
-            out = null_safe_lookup(out, table, feature, [name], checked=True).withColumn(
-                name, F.coalesce(F.col(name), F.lit(0.0))
-            )
+            out = null_safe_lookup(out, table, feature, [name], checked=True)
+            if unseen == "zero":
+                out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0.0)))
         return out
 
     def baseline(self, upto: int | None = None) -> Column:
@@ -206,7 +211,7 @@ class EffectsModel:
 
 
 def fit_small_stages(model: EffectsModel, train: DataFrame) -> EffectsModel:
-    """Fit the stages after movie and user, in order, on the written user-stage residual."""
+    """Fit the stages that ``model`` lacks after movie and user, in order, on the written user-stage residual."""
     keys = [f for f, _ in SMALL_STAGES]
     attached = model.totals.attach(train.select("user_id", "movie_id", "rating", *keys))
     residual = materialize(
@@ -216,7 +221,7 @@ def fit_small_stages(model: EffectsModel, train: DataFrame) -> EffectsModel:
         ),
         "residual_after_user",
     )
-    for feature, name in SMALL_STAGES:
+    for feature, name in SMALL_STAGES[len(model.small) :]:
         cur = residual
         r = F.col("_r")
         for prev_feature, prev_name, table in model.small:

@@ -42,7 +42,8 @@ r6 AS (SELECT x.*, x.r5 - coalesce(e.b_tenure, 0) AS r6 FROM r5 x LEFT JOIN e_te
 e_genres AS (SELECT genres, avg(r6) AS b_genres, count(*) AS n FROM r6 GROUP BY genres),
 -- Every row with every effect (0 where unseen) and the model predictions.
 scored AS (
-    SELECT t.user_id, t.movie_id, t.ts, t.rating, t.title, t.split, mu.mu,
+    SELECT t.user_id, t.movie_id, t.ts, t.rating, t.title, t.genres, t.split, mu.mu,
+           ea.n IS NULL AS new_age, ew.n IS NULL AS new_week, et.n IS NULL AS new_tenure,
            coalesce(m0.s_m / (m0.n_m + 0.0), 0) AS bm0,
            coalesce(u0.s_u / (u0.n_u + 0.0), 0) AS bu0,
            coalesce(bm.b_movie, 0) AS b_movie, coalesce(bu.b_user, 0) AS b_user,

@@ -21,20 +21,20 @@ def _byte_of() -> dict[str, int]:
 def _encoding(path: str) -> tiktoken.Encoding:
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     byte_of = _byte_of()
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Encoder:
     """Maps a text to its token ids as little-endian 32-bit numbers.
 
-    The strings of special tokens are ordinary text.
+    The string of a special token is that token, as in other readers of these files.
     """
 
     def __init__(self, path: str) -> None:
         self._encoding = _encoding(path)
 
     def __call__(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+        return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()

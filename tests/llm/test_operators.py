@@ -19,6 +19,7 @@ from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.neighbours import nearest
 from cinerank.llm.packing import best_fit_runs, pack_documents
 from cinerank.llm.substring_dedup import remove_repeats
+from cinerank.llm.tokens import Encoder
 from cinerank.llm.toxicity import score_toxicity, train
 from cinerank.llm.warc import payload_digest, read_warc, write_warc
 
@@ -119,6 +120,16 @@ def test_packing_leaves_no_gap_and_loses_no_token(docs, nothing):
     assert pack_documents(nothing).count() == 0
 
 
+def test_token_ids_equal_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts: the string of a special token, odd white space, control characters and digits.
+    for text_ in ("", "a <|endoftext|> b", "x  \n\n y\u0085z\x1c ", "it's IT'S 'ſ 12१२"):
+        ids = Tokenizer.from_file(path).encode(text_, add_special_tokens=False).ids
+        assert np.frombuffer(Encoder(path)(text_), dtype="<u4").tolist() == ids
+
+
 def test_repeated_passages_go_and_short_sentences_stay(spark, nothing):
     passage = ". ".join(text(i, 12) for i in range(5)) + "."
     rows = [(1, f"First. {passage} End."), (2, f"Other start. {passage} Own end."), (3, "First. End."), (4, None)]

@@ -18,6 +18,7 @@ def _star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("root"))
     large = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    large = materialize(large, "large")
     least = large.groupBy("a").agg(F.min("b").alias("root"))
     small = large.join(least, "a").filter("b <> root").select(F.col("b").alias("a"), F.col("root").alias("b"))
     return small.unionByName(least.withColumnRenamed("root", "b")).distinct()

@@ -153,41 +153,43 @@ def _cross_links(size: int, percent: int):
                 left, right = (batch.column(c)[row].values for c in ("queries", "others"))
                 x, at = shingle_sets(left.field("text"), size)
                 y, by = shingle_sets(right.field("text"), size)
-                ids, roots = (right.field(c).to_numpy() for c in ("id", "root"))
+                roots = right.field("root").to_numpy()
                 n = np.diff(by)
                 a, b = [], []
-                for i, (own, root) in enumerate(zip(left.field("id").to_pylist(), left.field("root").to_pylist())):
+                for i, root in enumerate(left.field("root").to_pylist()):
                     mine = x[at[i] : at[i + 1]]
                     place = np.minimum(np.searchsorted(mine, y), len(mine) - 1)
                     both = np.add.reduceat(mine[place] == y, by[:-1], dtype=np.int64)
                     near = np.flatnonzero((100 * both >= percent * (len(mine) + n - both)) & (roots != root))
-                    # One link to each other component joins it; more would say nothing new.
-                    near = near[np.unique(roots[near], return_index=True)[1]]
-                    a += [own] * len(near)
-                    b += ids[near].tolist()
+                    others = np.unique(roots[near]).tolist()
+                    a += [root] * len(others)
+                    b += others
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return cross_links
 
 
 def _rest_of_families(
-    members: DataFrame, pairs: DataFrame, links: DataFrame, suspects: DataFrame, size: int, percent: int
+    members: DataFrame, pairs: DataFrame, roots: DataFrame, suspects: DataFrame, size: int, percent: int
 ) -> DataFrame:
-    """Links between components of one family of candidates that comparing with pivots did not find.
+    """(a, b): components, by their roots, that a link joins which comparing with pivots did not find.
 
-    A family is a connected component of the candidate pairs.  In each, all
+    A family is a set of components that candidate pairs connect.  In each, all
     documents outside the component with the most members are compared with
     every member of another component.
     """
-    roots = connected_components(links)
-    named = members.filter(F.col("size") > PIVOTS + 1).join(roots.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("key", "id", F.coalesce("component", "id").alias("root"))
+
+    def root_of(rows: DataFrame, column: str) -> DataFrame:
+        side = roots.select(F.col("node").alias(column), "component")
+        return rows.join(side, column, "left").withColumn(column, F.coalesce("component", column)).drop("component")
+
+    large = members.filter(F.col("size") > PIVOTS + 1)
+    named = root_of(large.select("key", "id", F.col("id").alias("root")), "root")
     open_keys = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     left = materialize(named.join(open_keys.select("key"), "key", "left_semi").select("id", "root").distinct(), "open")
-    if left.isEmpty():
-        return links
-    families = connected_components(pairs.filter(F.col("size") > PIVOTS + 1))
-    left = left.join(families.select(F.col("node").alias("id"), F.col("component").alias("family")), "id")
+    apart = root_of(root_of(pairs.filter(F.col("size") > PIVOTS + 1).select("a", "b"), "a"), "b")
+    families = connected_components(materialize(apart.filter("a <> b").distinct(), "apart"))
+    left = left.join(families.select(F.col("node").alias("root"), F.col("component").alias("family")), "root")
     sizes = left.groupBy("family", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
     rows = materialize(left.join(main, "family").join(suspects, "id"), "families")
@@ -195,12 +197,12 @@ def _rest_of_families(
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK).cast("long"))
         return rows.groupBy("family", block.alias(f"{name}_block")).agg(
-            F.collect_list(F.struct("id", "root", "text")).alias(name)
+            F.collect_list(F.struct("root", "text")).alias(name)
         )
 
     both = blocks(rows.filter("root <> main"), "queries").join(blocks(rows, "others"), "family")
     more = both.repartition("family", "queries_block", "others_block").select("queries", "others")
-    return links.unionByName(more.mapInArrow(_cross_links(size, percent), "a long, b long"))
+    return more.mapInArrow(_cross_links(size, percent), "a long, b long")
 
 
 def near_duplicates(
@@ -236,12 +238,15 @@ def near_duplicates(
     pairs = _candidates(members).filter(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
     pairs = materialize(pairs.groupBy("a", "b").agg(F.max("size").alias("size")), "pairs")
     links = materialize(_confirm(pairs.select("a", "b"), suspects, shingle, percent), "links")
-    roots = connected_components(_rest_of_families(members, pairs, links, suspects, shingle, percent))
+    roots = connected_components(links)
+    more = materialize(_rest_of_families(members, pairs, roots, suspects, shingle, percent), "more")
+    merged = connected_components(more).select(F.col("node").alias("root"), F.col("component").alias("merged"))
     grouped = sketches.select("id", "n", "digest").join(
         classes.select("digest", F.col("id").alias("head")), "digest", "left"
     )
     grouped = grouped.join(roots.withColumnRenamed("node", "head"), "head", "left")
-    component = F.coalesce("component", "head", "id")
+    grouped = grouped.withColumn("root", F.coalesce("component", "head")).join(merged, "root", "left")
+    component = F.coalesce("merged", "root", "id")
     return grouped.select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),

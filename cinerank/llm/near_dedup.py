@@ -11,9 +11,9 @@ Documents that meet are candidates; every link is confirmed on the full sets.
 Inside a table bucket each member is compared with the ``PIVOTS`` first
 members of a random order, so a bucket costs in proportion to its size.  A
 bucket of up to ``PIVOTS + 1`` documents is thereby compared in full.  Where a
-larger bucket still spans several components, the documents outside the main
-component of their family of candidates are compared with the whole rest of the
-family, in blocks, so that no link is lost and no row is made per pair.
+larger bucket still spans several components, it makes them a family.  The
+documents outside a family's main component are compared with the whole rest of
+it, in blocks, so that no link is lost and no row is made per pair.
 """
 
 from __future__ import annotations
@@ -134,12 +134,11 @@ def _candidates(members: DataFrame) -> DataFrame:
     pivots = first.groupBy("key").agg(F.collect_list(F.struct("id", "n")).alias("pivots"))
     return (
         members.join(pivots, "key")
-        .select("id", "size", "n", F.explode("pivots").alias("pivot"))
+        .select("id", "n", F.explode("pivots").alias("pivot"))
         .filter("id <> pivot.id")
         .select(
             F.least("id", "pivot.id").alias("a"),
             F.greatest("id", "pivot.id").alias("b"),
-            "size",
             "n",
             F.col("pivot.n").alias("pivot_n"),
         )
@@ -169,26 +168,21 @@ def _cross_links(size: int, percent: int):
     return cross_links
 
 
-def _rest_of_families(
-    members: DataFrame, pairs: DataFrame, roots: DataFrame, suspects: DataFrame, size: int, percent: int
-) -> DataFrame:
+def _rest_of_families(members: DataFrame, roots: DataFrame, suspects: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b): components, by their roots, that a link joins which comparing with pivots did not find.
 
-    A family is a set of components that candidate pairs connect.  In each, all
-    documents outside the component with the most members are compared with
-    every member of another component.
+    A bucket is open when its documents belong to several components, and a family
+    is a set of components that open buckets connect.  In each, all documents
+    outside the component with the most members are compared with every member
+    of another component.
     """
-
-    def root_of(rows: DataFrame, column: str) -> DataFrame:
-        side = roots.select(F.col("node").alias(column), "component")
-        return rows.join(side, column, "left").withColumn(column, F.coalesce("component", column)).drop("component")
-
-    large = members.filter(F.col("size") > PIVOTS + 1)
-    named = root_of(large.select("key", "id", F.col("id").alias("root")), "root")
+    named = members.filter(F.col("size") > PIVOTS + 1).join(roots.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("key", "id", F.coalesce("component", "id").alias("root"))
     open_keys = named.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    left = materialize(named.join(open_keys.select("key"), "key", "left_semi").select("id", "root").distinct(), "open")
-    apart = root_of(root_of(pairs.filter(F.col("size") > PIVOTS + 1).select("a", "b"), "a"), "b")
-    families = connected_components(materialize(apart.filter("a <> b").distinct(), "apart"))
+    left = materialize(named.join(open_keys, "key").select("id", "root", "low").distinct(), "open")
+    apart = left.select(F.col("root").alias("a"), F.col("low").alias("b")).filter("a <> b").distinct()
+    families = connected_components(materialize(apart, "apart"))
+    left = left.select("id", "root").distinct()
     left = left.join(families.select(F.col("node").alias("root"), F.col("component").alias("family")), "root")
     sizes = left.groupBy("family", "root").agg(F.count("*").alias("n"))
     main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
@@ -224,10 +218,11 @@ def near_duplicates(
     sketches = materialize(
         texts.mapInArrow(_sketch(shingle), "id long, n long, digest binary, halves array<long>"), "sketches"
     )
-    # Documents with equal sets are one class, compared once.
+    # Documents with equal sets are one class, compared once.  Written, so that the join back can split a large class.
     classes = sketches.filter("n > 0 AND id IS NOT NULL").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("halves").alias("halves")
     )
+    classes = materialize(classes, "classes")
     keys = _table_keys(classes)
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(keys.join(shared, "key"), "members")
@@ -236,10 +231,10 @@ def near_duplicates(
         "suspects",
     )
     pairs = _candidates(members).filter(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-    pairs = materialize(pairs.groupBy("a", "b").agg(F.max("size").alias("size")), "pairs")
-    links = materialize(_confirm(pairs.select("a", "b"), suspects, shingle, percent), "links")
+    pairs = materialize(pairs.select("a", "b").distinct(), "pairs")
+    links = materialize(_confirm(pairs, suspects, shingle, percent), "links")
     roots = connected_components(links)
-    more = materialize(_rest_of_families(members, pairs, roots, suspects, shingle, percent), "more")
+    more = materialize(_rest_of_families(members, roots, suspects, shingle, percent), "more")
     merged = connected_components(more).select(F.col("node").alias("root"), F.col("component").alias("merged"))
     grouped = sketches.select("id", "n", "digest").join(
         classes.select("digest", F.col("id").alias("head")), "digest", "left"

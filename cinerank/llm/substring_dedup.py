@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.words import _LOWER, mix, span_hashes, utf8_of, word_spans
+from cinerank.session import materialize
 
 LEAST_WORDS = 25
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -90,9 +91,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = texts.filter("id IS NOT NULL").mapInArrow(_digests, "id long, unit int, digest long")
+    found = materialize(texts.filter("id IS NOT NULL").mapInArrow(_digests, "id long, unit int, digest long"), "units")
     firsts = found.groupBy("digest").agg(F.min(F.struct("id", "unit")).alias("first"), F.count("*").alias("n"))
-    later = found.join(firsts.filter("n > 1"), "digest").filter(F.struct("id", "unit") != F.col("first"))
+    # Written first, so that the join can split the rows of a very frequent unit.
+    firsts = materialize(firsts.filter("n > 1").drop("n"), "firsts")
+    later = found.join(firsts, "digest").filter(F.struct("id", "unit") != F.col("first"))
     later = later.groupBy("id").agg(F.collect_list("unit").alias("later"))
     return (
         texts.join(later, "id", "left")

@@ -27,7 +27,6 @@ from cinerank.session import materialize
 BITS = 14
 SEGMENT_WORDS = 1 << 17
 HEAD_WORDS = 1 << 19
-PAIR_FROM = 2
 PAIR_WEIGHT = 0.5
 LEVELS = np.unique(np.ceil(2 ** (np.arange(0, 120) / 2))).astype(np.float64)
 _END = np.uint64(0x5E4D)
@@ -136,7 +135,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     counted = texts.filter("training").select("text").mapInArrow(_count, "pair boolean, gram long, n long")
-    counts = counted.groupBy("pair", "gram").agg(F.sum("n").alias("n")).filter(f"NOT pair OR n >= {PAIR_FROM}")
+    counts = counted.groupBy("pair", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "ngrams")
     words = counts.filter("NOT pair").select("gram", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

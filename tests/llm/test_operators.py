@@ -153,6 +153,13 @@ def test_base_scores_are_exact(docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_a_pair_seen_once_scores_higher_than_an_unseen_one(spark):
+    rows = [(0, "red fox"), (2, "blue hen"), (4, text(1, 300)), (1, "red fox"), (3, "red hen")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 2 == 0).collect()}
+    assert got[1] > got[3] + 0.1
+
+
 def test_unseen_misspellings_score_higher(spark, docs, nothing):
     rows = [(i, text(i, 20) + (" blockhead" if i % 2 else ""), i % 2) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")

@@ -141,6 +141,17 @@ def test_repeated_passages_go_and_short_sentences_stay(spark, nothing):
     assert remove_repeats(nothing).count() == 0
 
 
+def test_repeated_passages_go_wherever_they_begin(spark):
+    shared = text(1, 26)
+    line = f"{text(2, 3000)} {shared} {text(3, 3000)}"
+    signs = "".join(chr(0x4E00 + i) for i in np.random.default_rng(4).integers(0, 5000, 60))
+    rows = [(1, f"One {shared} two."), (2, line), (3, f"Three. Four {text(1, 26)} five"), (4, f"six {text(1, 24)} seven")]
+    rows += [(5, f"\u4e00{signs}\u4e01"), (6, f"\u4e02\u4e03{signs}\u4e04")]
+    got = {r.doc_id: r for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [[rows[i - 1][1][s.start : s.end] for s in got[i].removed] for i in range(1, 7)] == [[], [shared], [shared], [], [], [signs]]
+    assert (got[3].text, got[6].text) == ("Three. Four five", "\u4e02\u4e03\u4e04")
+
+
 def test_base_scores_are_exact(docs, nothing):
     got = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
     tokens = {r.doc_id: [w.lower() for w in words(r.text)] + [None] for r in docs.collect()}

@@ -29,7 +29,9 @@ DIMENSIONS = 8
 GRAMS = (3, 4, 5)
 SAMPLE = 5000
 THRESHOLD = 0.3
-_LONGEST = 40
+_LONG = 40
+_CHUNK = 1 << 20
+_PART_BYTES = 1 << 22
 
 
 class Bag(NamedTuple):
@@ -46,7 +48,8 @@ class Bag(NamedTuple):
 def bag(column: pa.Array, least: int = 1) -> Bag:
     """The distinct words (A to Z lower-cased) of each text and their n-grams; nulls have none.
 
-    Words of fewer than ``least`` texts are left out, but count in ``sizes``.
+    Words of fewer than ``least`` texts are left out, but count in ``sizes``.  Those of over ``_LONG``
+    bytes stay: without spaces a word is a whole sentence, and others share its parts.
     """
     data, rows = utf8_of(column)
     data = _LOWER[data]
@@ -58,27 +61,29 @@ def bag(column: pa.Array, least: int = 1) -> Bag:
     texts, words = pairs // max(1, len(distinct)), pairs % max(1, len(distinct))
     sizes = np.maximum(np.bincount(texts, minlength=len(column)), 1)
     keep = np.bincount(words, minlength=len(distinct)) >= least
+    keep |= (ends - starts)[first] > _LONG
     texts, words = texts[keep[words]], (np.cumsum(keep) - 1)[words[keep[words]]]
     distinct, first = distinct[keep], first[keep]
-    # The words one after another, each as <word>; very long ones only up to _LONGEST bytes.
+    # The words one after another, each as <word>, in chunks; a gram may end in the next chunk.
     a = starts[first]
-    size = np.minimum(ends[first] - a, _LONGEST) + 2
+    size = ends[first] - a + 2
     begin = np.concatenate([[0], np.cumsum(size)])
-    owner = np.repeat(np.arange(len(distinct)), size)
-    place = np.arange(begin[-1]) - begin[:-1][owner]
-    letters = np.full(begin[-1], ord("<"), dtype=np.uint64)
-    inner = (place > 0) & (place < size[owner] - 1)
-    letters[inner] = data[a[owner[inner]] + place[inner] - 1]
-    letters[place == size[owner] - 1] = ord(">")
     grams = [distinct % np.uint64(BUCKETS)]
     gram_words = [np.arange(len(distinct))]
-    for n in GRAMS:
-        at = np.flatnonzero(place + n <= size[owner])
-        gram = np.full(len(at), n, dtype=np.uint64)
-        for k in range(n):
-            gram = gram * np.uint64(257) + letters[at + k]
-        grams.append(mix(gram) % np.uint64(BUCKETS))
-        gram_words.append(owner[at])
+    for low in range(0, begin[-1], _CHUNK):
+        at = np.arange(low, min(low + _CHUNK + max(GRAMS) - 1, begin[-1]))
+        owner = np.searchsorted(begin, at, "right") - 1
+        place = at - begin[owner]
+        left = size[owner] - place
+        letters = data[np.clip(a[owner] + place - 1, 0, len(data) - 1)].astype(np.uint64)
+        letters[place == 0], letters[left == 1] = ord("<"), ord(">")
+        for n in GRAMS:
+            at = np.flatnonzero(left[:_CHUNK] >= n)
+            gram = np.full(len(at), n, dtype=np.uint64)
+            for k in range(n):
+                gram = gram * np.uint64(257) + letters[at + k]
+            grams.append(mix(gram) % np.uint64(BUCKETS))
+            gram_words.append(owner[at])
     return Bag(words, texts, np.concatenate(grams).astype(np.int64), np.concatenate(gram_words), sizes, len(distinct))
 
 
@@ -152,8 +157,10 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            # Without spaces the n-grams take far more memory than the text.
+            step = max(1, min(1000, _PART_BYTES * batch.num_rows // max(1, batch.column("text").nbytes)))
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 scores = score(bag(part.column("text")), shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(scores), pa.array((scores >= THRESHOLD).astype(np.int32))],

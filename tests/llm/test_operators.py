@@ -182,6 +182,18 @@ def test_unseen_misspellings_score_higher(spark, docs, nothing):
     assert score_toxicity(nothing, train(nothing, table)).count() == 0
 
 
+def test_toxic_passages_count_late_in_texts_without_spaces(spark):
+    # Made-up strings of Chinese characters; four of them in a row stand for an insult.
+    signs = lambda i: "".join(chr(0x4E00 + k) for k in np.random.default_rng(i).integers(0, 300, 40))
+    insult = "\u8000\u8111\u8222\u8333"
+    rows = [(i, signs(i) + (insult if i % 2 else "") + signs(i + 1000)[:5], i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train(table.drop("toxic"), table)
+    tests = [(1, signs(5000) + insult + signs(5001)[:5]), (2, signs(5000) + signs(5001)[:9])]
+    scores = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_nearest_reaches_most_true_neighbours(spark):
     vectors = np.random.default_rng(3).normal(size=(600, 16))
     vectors[5] = vectors[6] = vectors[0]

@@ -51,16 +51,20 @@ def stream_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{root}/cinerank-streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
+def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and modification time of every file behind a table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return files
+
+
 def table_version(spark: SparkSession, folder: str, tables: tuple[str, ...] = ("ratings", "movies")) -> str:
     """A digest of the files behind the tables of a folder: their paths, sizes and modification times."""
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    files = []
-    for table in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}.parquet")
-        found = path.getFileSystem(conf).listFiles(path, True)
-        while found.hasNext():
-            file = found.next()
-            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    files = [file for table in tables for file in table_files(spark, f"{folder}/{table}.parquet")]
     return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 

@@ -9,14 +9,18 @@ line lands exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.session import stream_path
+from cinerank.session import stream_path, table_files
 from cinerank.sources import LINES_SCHEMA
 from cinerank.operators.joins import ensure_parallelism
 from cinerank.sources.text import rating_line_fields, split_rating_fields
 
+_FILES = "start int, path string, size long, modified long"
+
 
 def _line_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(LINES_SCHEMA)
@@ -104,20 +108,52 @@ def _delivery(base: str) -> str:
     return f"{base.rstrip('/')}/rating_lines.parque[t]"
 
 
+def _data_files(spark: SparkSession, base: str) -> set[tuple[str, int, int]]:
+    """Path, size and modification time of the files that a stream over ``base`` reads."""
+    files = table_files(spark, f"{base.rstrip('/')}/rating_lines.parquet")
+    return {file for file in files if not file[0].rsplit("/", 1)[1].startswith(("_", "."))}
+
+
+def _resume(spark: SparkSession, name: str, base: str, run: Callable[[SparkSession, str, str, str], None]) -> str:
+    """Run a stream over ``base`` from where it last stopped; returns the folder of its output.
+
+    Spark knows the files it has read by path only.  When one of them has
+    changed or vanished, the stream starts again with a new output and checkpoint.
+    """
+    root = stream_path(spark, name, base)
+    record = f"{root}/files"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(record)
+    known = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    rows = spark.read.schema(_FILES).parquet(record).collect() if known else []
+    start = max((row["start"] for row in rows), default=0)
+    read = {(row["path"], row["size"], row["modified"]) for row in rows if row["start"] == start}
+    files = _data_files(spark, base)
+    if read - files:
+        start, read = start + 1, set()
+
+    def note(new: set[tuple[str, int, int]]) -> None:
+        if new:
+            spark.createDataFrame([(start, *file) for file in sorted(new)], _FILES).coalesce(1).write.mode("append").parquet(record)
+
+    # Noted before they are read, so that a change after a failed run is seen; files that came meanwhile follow.
+    note(files - read)
+    run(spark, _delivery(base), f"{root}/{start}/out", f"{root}/{start}/checkpoint")
+    paths = {file[0] for file in files}
+    note({file for file in _data_files(spark, base) if file[0] not in paths})
+    return f"{root}/{start}/out"
+
+
 def ingest_ratings_stream(spark: SparkSession, base: str) -> DataFrame:
     """The rating lines of ``base`` read as a stream into a table and a quarantine.
 
     Output and progress of one input keep their place under the checkpoint
     folder, so a later run goes on where the last one stopped.  Deliveries add
-    files; files already read are not read again.
+    files; files already read are not read again, unless one of them changed or vanished.
     """
-    sink = stream_path(spark, "rating_stream", base)
-    run_rating_ingest_stream(spark, _delivery(base), f"{sink}/out", f"{sink}/checkpoint")
-    return read_stream_results(spark, f"{sink}/out").select("line_no", "user_id", "movie_id", "rating", "ts")
+    sink = _resume(spark, "rating_stream", base, run_rating_ingest_stream)
+    return read_stream_results(spark, sink).select("line_no", "user_id", "movie_id", "rating", "ts")
 
 
 def movie_stats_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-movie mean rating and count kept up to date from the rating lines of ``base``; resumes like the ingest."""
-    sink = stream_path(spark, "movie_stats_stream", base)
-    run_movie_stats_stream(spark, _delivery(base), f"{sink}/out", f"{sink}/checkpoint")
-    return current_movie_stats(spark, f"{sink}/out")
+    return current_movie_stats(spark, _resume(spark, "movie_stats_stream", base, run_movie_stats_stream))

@@ -3,10 +3,15 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from cinerank.sources import LINES_SCHEMA, parse_rating_lines
 from cinerank.streaming.ratings import (
     current_movie_stats,
     ingest_batch,
+    ingest_ratings_stream,
+    movie_stats_stream,
     read_stream_results,
     run_movie_stats_stream,
     run_rating_ingest_stream,
@@ -59,3 +64,23 @@ def test_movie_stats_stream_counts_each_line_once(spark):
     got = {r["movie_id"]: (r["avg"], r["n"]) for r in current_movie_stats(spark, sink).collect()}
     assert got == {10: ((4 + 5 + 2) / 3, 3), 11: (3.5, 1), 12: (1.5, 2)}
     assert os.path.isdir(ckpt)
+
+
+def test_streams_start_again_when_a_file_they_read_changed(spark):
+    root = tempfile.mkdtemp(prefix="rewritten-")
+    table = f"{root}/rating_lines.parquet"
+
+    def users_and_ratings():
+        return sorted(r["user_id"] for r in ingest_ratings_stream(spark, root).collect()), sum(r["n"] for r in movie_stats_stream(spark, root).collect())
+
+    delivery(spark, table, 1, FIRST)
+    assert users_and_ratings() == ([1, 1, 2], 3)
+    delivery(spark, table, 100, SECOND)
+    assert users_and_ratings() == ([1, 1, 2, 3, 4, 4], 6)
+    spark.createDataFrame([(1, "7::10::4::100")], LINES_SCHEMA).coalesce(1).write.mode("overwrite").parquet(table)
+    assert users_and_ratings() == ([7], 1)
+    # The same file name with other rows.
+    file = next(f"{table}/{name}" for name in os.listdir(table) if name.startswith("part-"))
+    pq.write_table(pa.table({"line_no": [1, 2], "value": ["8::10::4::100", "9::10::4::100"]}), file)
+    os.path.exists(crc := f"{table}/.{os.path.basename(file)}.crc") and os.remove(crc)
+    assert users_and_ratings() == ([8, 9], 2)

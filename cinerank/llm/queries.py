@@ -9,7 +9,10 @@ from cinerank.llm.language_model import score_texts
 from cinerank.llm.mixing import mix_sources
 from cinerank.llm.near_dedup import near_duplicates
 from cinerank.llm.neighbours import nearest
+from cinerank.llm.ngram_join import similar_documents
 from cinerank.llm.packing import pack_documents
+from cinerank.llm.phrases import collocations
+from cinerank.llm.search import search
 from cinerank.llm.substring_dedup import remove_repeats
 from cinerank.llm.toxicity import score_toxicity, train
 from cinerank.llm.warc import archive_pages
@@ -63,3 +66,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents connected by links between texts that share at least 85 % of their runs of four words."""
+    return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    documents, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    return search(documents, items)

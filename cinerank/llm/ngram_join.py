@@ -13,6 +13,7 @@ never computed:
   a random order.  Near copies are connected by that already.  Where a column still
   holds documents of several components, those outside the largest are
   multiplied with the rest in blocks of rows and columns.
+* What is left is confirmed on whole sets.
 
 No row is made per pair of a large group, and no link between components is lost.
 """
@@ -122,7 +123,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = materialize(texts.join(sized_broadcast(ids), "id", "left_semi"), "paired_texts")
+    texts = texts.join(sized_broadcast(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    texts = materialize(texts, "paired_texts")
     one = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     two = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
     both = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
@@ -150,50 +152,54 @@ def overlaps(x: np.ndarray, at: np.ndarray, y: np.ndarray, by: np.ndarray) -> np
     return out
 
 
-def _rest_of_columns(members: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b): components, by their roots, that a link joins which multiplying with pivots did not find.
+def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(a, b): documents of different components that may be similar enough, which multiplying with pivots left out.
 
-    A column is open when its documents belong to several components, and a
-    family is a set of components that open columns connect.  In each, the
-    documents outside the component with the most members are multiplied with
-    those of other components whose sizes allow a link.
+    A column is open when its documents belong to several components.  Open
+    columns with the same smallest component are taken together.  There, the
+    documents outside the component with the most members are multiplied, by
+    their first columns, with those of other components whose sizes allow a link.
     """
     named = members.filter(F.col("size") > PIVOTS + 1).join(roots.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("gram", "id", "n", F.coalesce("component", "id").alias("root"))
+    named = materialize(named.select("gram", "id", F.coalesce("component", "id").alias("root")), "columns")
     open_columns = named.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    rows = materialize(named.join(open_columns, "gram").select("id", "n", "root", "low").distinct(), "open_columns")
-    families = connected_components(rows.select(F.col("root").alias("a"), F.col("low").alias("b")))
-    rows = rows.select("id", "n", "root").distinct()
-    rows = rows.join(families.select(F.col("node").alias("root"), F.col("component").alias("family")), "root")
-    sizes = rows.groupBy("family", "root").agg(F.count("*").alias("members"))
-    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
+    open_columns = materialize(open_columns.select("gram", "low"), "open_columns")
+    rows = materialize(named.join(open_columns, "gram").select("id", "root", "low").distinct(), "open_rows")
+    sizes = rows.groupBy("low", "root").agg(F.count("*").alias("members"))
+    main = sizes.groupBy("low").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
     # Sets that are similar enough have sizes of the same class or of classes next to each other.
     size_class = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
-    rows = materialize(rows.join(main, "family").withColumn("class", size_class).join(texts, "id"), "families")
-    grams = rows.groupBy("family", "class").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
-    rows = rows.join(sized_broadcast(grams), ["family", "class"])
+    rows = rows.join(sized_broadcast(main), "low").join(classes.select("id", "n", "grams"), "id")
+    rows = materialize(rows.withColumn("class", size_class), "block_rows")
+    cells = rows.groupBy("low", "class").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_GRAMS).alias("blocks"))
+    rows = rows.join(sized_broadcast(cells), ["low", "class"])
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
-        return rows.groupBy("family", "class", block).agg(F.collect_list(F.struct("root", "text")).alias(name))
+        return rows.groupBy("low", "class", block).agg(F.collect_list(F.struct("id", "root", "n", "grams")).alias(name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                left, right = (batch.column(c)[row].values for c in ("outside", "others"))
-                (x, at), (y, by) = shingle_sets(left.field("text"), size), shingle_sets(right.field("text"), size)
-                enough = overlaps(x, at, y, by) * (100 + percent) >= percent * np.add.outer(np.diff(at), np.diff(by))
-                i, j = np.nonzero(enough)
-                links = np.stack([left.field("root").to_numpy()[i], right.field("root").to_numpy()[j]])
-                a, b = np.unique(links[:, links[0] != links[1]], axis=1)
+                sides = [batch.column(c)[row].values for c in ("outside", "others")]
+                (ids, root, n, x), (other_ids, other_root, other_n, y) = (
+                    [side.field(c).to_numpy(zero_copy_only=False) for c in ("id", "root", "n")] + [side.field("grams")] for side in sides
+                )
+                at, by = (np.concatenate([[0], np.cumsum(g.value_lengths().to_numpy())]) for g in (x, y))
+                shared = overlaps(x.flatten().to_numpy(), at, y.flatten().to_numpy(), by)
+                # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
+                most = shared + np.maximum.outer(n - np.diff(at), other_n - np.diff(by))
+                near = (shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n))
+                i, j = np.nonzero(near & (root[:, None] != other_root))
+                a, b = np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     outside = blocks(rows.filter("root <> main"), "outside").withColumn(
         "class", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
     )
-    both = outside.join(blocks(rows, "others"), ["family", "class"])
-    both = both.repartition("family", "class", "outside_block", "others_block").select("outside", "others")
-    return both.mapInArrow(run, "a long, b long")
+    both = outside.join(blocks(rows, "others"), ["low", "class"])
+    both = both.repartition("low", "class", "outside_block", "others_block").select("outside", "others")
+    return both.mapInArrow(run, "a long, b long").distinct()
 
 
 def similar_documents(
@@ -221,15 +227,12 @@ def similar_documents(
     cells = classes.select("id", "n", F.posexplode("grams").alias("place", "gram"))
     shared = cells.groupBy("gram").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(cells.join(shared, "gram"), "cells")
-    texts = rows.join(sized_broadcast(members.select("id").distinct()), "id", "left_semi")
-    texts = materialize(texts.groupBy("id").agg(F.min("text").alias("text")), "texts")
     pairs = materialize(_candidates(members, percent), "pairs")
-    roots = connected_components(_confirmed(pairs, texts, words, percent))
-    merged = connected_components(_rest_of_columns(members, roots, texts, words, percent))
+    links = materialize(_confirmed(pairs, rows, words, percent), "links")
+    more = materialize(_rest_of_columns(members, connected_components(links), classes, percent), "more_pairs")
+    roots = connected_components(links.unionByName(_confirmed(more, rows, words, percent)))
     grouped = sets.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("head")), "digest", "left")
     grouped = grouped.join(roots.withColumnRenamed("node", "head"), "head", "left")
-    grouped = grouped.withColumn("root", F.coalesce("component", "head"))
-    grouped = grouped.join(merged.select(F.col("node").alias("root"), F.col("component").alias("merged")), "root", "left")
     return grouped.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("merged", "root", "id").alias("component_id")
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "head", "id").alias("component_id")
     )

@@ -29,7 +29,6 @@ DIMENSIONS = 8
 GRAMS = (3, 4, 5)
 SAMPLE = 5000
 THRESHOLD = 0.3
-_LONG = 40
 _CHUNK = 1 << 20
 _PART_BYTES = 1 << 22
 
@@ -45,12 +44,8 @@ class Bag(NamedTuple):
     n_words: int
 
 
-def bag(column: pa.Array, least: int = 1) -> Bag:
-    """The distinct words (A to Z lower-cased) of each text and their n-grams; nulls have none.
-
-    Words of fewer than ``least`` texts are left out, but count in ``sizes``.  Those of over ``_LONG``
-    bytes stay: without spaces a word is a whole sentence, and others share its parts.
-    """
+def bag(column: pa.Array) -> Bag:
+    """The distinct words (A to Z lower-cased) of each text and their n-grams; nulls have none."""
     data, rows = utf8_of(column)
     data = _LOWER[data]
     starts, ends, bounds = word_spans(data, rows)
@@ -60,10 +55,6 @@ def bag(column: pa.Array, least: int = 1) -> Bag:
     pairs = np.unique(text * max(1, len(distinct)) + word)
     texts, words = pairs // max(1, len(distinct)), pairs % max(1, len(distinct))
     sizes = np.maximum(np.bincount(texts, minlength=len(column)), 1)
-    keep = np.bincount(words, minlength=len(distinct)) >= least
-    keep |= (ends - starts)[first] > _LONG
-    texts, words = texts[keep[words]], (np.cumsum(keep) - 1)[words[keep[words]]]
-    distinct, first = distinct[keep], first[keep]
     # The words one after another, each as <word>, in chunks; a gram may end in the next chunk.
     a = starts[first]
     size = ends[first] - a + 2
@@ -132,19 +123,27 @@ def fit(bag: Bag, labels: np.ndarray, steps: int = 150, rate: float = 3000.0, mo
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> Model:
     """Fit on the documents with a 0/1 label.
 
-    At most about ``sample`` of them are used, drawn by a hash of the id, so
-    that training takes bounded memory on the driver.  Rows with a null id, a
-    null label or another label are not used.  Without rows every text scores
-    the same.
+    At most about ``sample`` of them are used, drawn by a hash of the id, and
+    one task trains on them; only the weights return to the driver.  Rows with
+    a null id, a null label or another label are not used.  Without rows every
+    text scores the same.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     known = known.filter("id IS NOT NULL").groupBy("id").agg(F.max("label").alias("label"))
     share = min(1.0, sample / max(1, known.count()))
     known = known.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(known), "id")
-    table = rows.select("text", "label").orderBy("id").toArrow()
-    # Words of a single text can only be learned by heart.
-    return fit(bag(table["text"].combine_chunks(), least=2), table["label"].to_numpy().astype(float))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("label", pa.float64())]))
+        model = fit(bag(table["text"].combine_chunks()), table["label"].to_numpy())
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+    one = rows.repartition(1).sortWithinPartitions("id", "text").select("text", F.col("label").cast("double"))
+    trained = one.mapInArrow(learn, "weights binary, bias double").first()
+    if trained is None:
+        return fit(bag(pa.array([], pa.string())), np.empty(0))
+    return Model(np.frombuffer(trained["weights"], dtype=np.float32), trained["bias"])
 
 
 def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

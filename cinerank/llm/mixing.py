@@ -2,9 +2,9 @@
 
 Each source is a queue of its documents in a random but repeatable order,
 up to ``repeats`` times over.  A document's virtual finish time is the number
-of words its queue has sent by then, divided by the source's target.  All
-queues are merged by that time and cut where the budget is used up, at which
-point every source has sent close to its target.
+of words its queue has sent when half of it is through, divided by the source's
+target.  All queues are merged by that time and cut where the budget is used up,
+at which point every source has sent close to its target.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def mix_sources(
     queue = materialize(queue.join(lookup, F.col("source").eqNullSafe(F.col("_source"))).drop("_source"), "queue")
 
     def finish(turn) -> F.Column:
-        return (turn * F.col("source_size") + F.col("sent") + F.col("size")) / F.col("target")
+        return (turn * F.col("source_size") + F.col("sent") + F.col("size") / 2) / F.col("target")
 
     turns = queue.filter("size > 0 AND target > 0").withColumn(
         "turn", F.explode(F.array(*(F.lit(k) for k in range(repeats))))
@@ -88,9 +88,14 @@ def mix_sources(
         inside = turns.filter(F.col("slot") == last["slot"])
         end = F.sum("size").over(Window.partitionBy("slot").orderBy("at")) + F.lit(last["end"] - last["words"])
         cut = inside.withColumn("end", end).filter(F.col("end") > budget).agg(F.min("at").alias("at")).first()["at"]
-        # A document that is being sent at the cut is taken if at least half of it was.
-        half = F.col("size") / 2 / F.col("target")
-        taken = sum(F.when(finish(F.lit(k)) - half <= cut["time"], 1).otherwise(0) for k in range(repeats))
+        place = turns.schema["at"].dataType
+        end = F.struct(*(F.lit(cut[f.name]).cast(f.dataType).alias(f.name) for f in place))
+
+        def before_end(turn: int) -> F.Column:
+            at = (finish(F.lit(turn)).alias("time"), "shuffle", "id", F.lit(turn).alias("turn"))
+            return F.when(F.struct(*at) < end, 1).otherwise(0)
+
+        taken = sum(before_end(k) for k in range(repeats))
         taken = F.when(F.col("target") > 0, taken).otherwise(0)
     return queue.select(
         F.col("id").alias(id_col), "size", "source_size", "target", (F.col("size") * taken).cast("long").alias("taken")

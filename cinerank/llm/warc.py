@@ -81,7 +81,8 @@ def write_warc(pages: DataFrame, id_col: str, url_col: str, payload_col: str, re
     Of rows with equal payloads of at least ``revisit_from`` bytes, the one
     with the largest id is written in full, as a response; the others are
     revisits that refer to it.  A null payload is empty.  A row with a null id
-    is a response that nothing refers to.
+    is a response that nothing refers to.  Rows that repeat an id are records
+    of their own, each by its payload.
 
     Each attempt of a task writes a file of its own, and only the files of
     attempts that succeeded are returned.
@@ -92,12 +93,12 @@ def write_warc(pages: DataFrame, id_col: str, url_col: str, payload_col: str, re
         F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.col(payload_col).alias("payload")
     )
     content = F.coalesce("payload", F.lit(""))
-    keys = rows.filter(F.col("id").isNotNull() & (F.octet_length(content) >= revisit_from)).select(
-        "id", F.sha2(content, 256).alias("digest")
-    )
+    rows = rows.withColumn("digest", F.sha2(content, 256))
+    keys = rows.filter(F.col("id").isNotNull() & (F.octet_length(content) >= revisit_from)).select("id", "digest")
     last = keys.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = keys.join(last, "digest").filter("id <> refers_to").select("id", "refers_to").distinct()
-    rows = rows.join(sized_broadcast(materialize(revisits, "revisits")), "id", "left")
+    revisits = keys.join(last, "digest").filter("id <> refers_to").distinct()
+    revisits = revisits.select("id", "digest", "refers_to")
+    rows = rows.join(sized_broadcast(materialize(revisits, "revisits")), ["id", "digest"], "left").drop("digest")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -186,7 +187,8 @@ def read_warc(spark: SparkSession, archives: DataFrame, split_bytes: int = SPLIT
     record_type, refers_to, payload_digest (bare base32 SHA-1), payload_bytes,
     payload (binary; null for revisits).  A revisit gives the digest and size
     of the payload it stands for.  A payload that does not match its digest is
-    an error.
+    an error.  Where an archive cannot be inflated, a record of the type
+    ``damaged`` with its path as url stands for what was passed over.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     ranges = archives.select("path", F.explode(starts).alias("start"), "bytes")
@@ -202,12 +204,13 @@ def read_warc(spark: SparkSession, archives: DataFrame, split_bytes: int = SPLIT
                     at = _first_member(file, part["start"], part["end"])
                     while at is not None and at < part["end"]:
                         member = _inflate(file, at)
-                        if member is None:  # damaged or padded: go on to the next member
+                        if member is None:  # damaged or padded: report it and go on to the next member
+                            rows.append({"record_type": "damaged", "url": part["path"]})
                             at = _first_member(file, at + 1, part["end"])
                             continue
                         for row in _records(member[0]):
                             rows.append(row)
-                            held += len(row["payload"] or b"")
+                            held += len(row.get("payload") or b"")
                         at = member[1]
                         if held > 8 << 20 or len(rows) >= 5000:
                             yield pa.RecordBatch.from_pylist(rows, schema=_FOUND)

@@ -84,11 +84,22 @@ def test_mix_comes_near_its_targets(docs, nothing):
     rows = mix_sources(docs).toPandas()
     assert rows["size"].tolist() and (rows.taken <= 3 * rows["size"]).all()
     assert math.isclose(rows.groupby("source_size").target.first().sum(), rows["size"].sum())
+    # One text holds most words; the mix may end while it is being sent.
+    assert abs(rows.taken.sum() - rows["size"].sum()) <= rows["size"].max()
     for _, source in rows.groupby("source_size"):
-        assert abs(source.taken.sum() - source.target.iloc[0]) <= source["size"].max()
+        assert abs(source.taken.sum() - source.target.iloc[0]) <= rows["size"].max()
     assert mix_sources(nothing).count() == 0
 
 
+def test_mix_ends_within_a_document_of_its_budget(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, "w " * int(rng.integers(1, 60)), f"s{i % 7}") for i in range(700)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert 0 <= got["size"].sum() - got.taken.sum() <= 60
+    for _, source in got.groupby("source_size"):
+        assert abs(source.taken.sum() - source.target.iloc[0]) <= 60
+
+
 def test_runs_place_every_length_once():
     counts = {n: c for n, c in zip(range(1, 101, 3), [5, 1, 17, 2] * 9)}
     fill, total = Counter(), 0
@@ -164,6 +175,12 @@ def test_base_scores_are_exact(docs, nothing):
     assert score_texts(nothing, F.lit(True)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_rounds(docs, monkeypatch):
+    monkeypatch.setattr("cinerank.llm.language_model.SLICE_TOKENS", 2000)
+    one, many = (score_texts(docs, F.col("doc_id") % 2 == 0, round_bytes=n).toPandas().set_index("doc_id") for n in (1 << 27, 20000))
+    assert np.allclose(one.score, many.score.loc[one.index]) and len(one) == len(many)
+
+
 def test_a_pair_seen_once_scores_higher_than_an_unseen_one(spark):
     rows = [(0, "red fox"), (2, "blue hen"), (4, text(1, 300)), (1, "red fox"), (3, "red hen")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
@@ -236,3 +253,24 @@ def test_archives_read_back_at_any_split(spark):
         for i, _, html in pages:
             payload = (html or "").encode()
             assert (got[i].payload_digest, got[i].payload_bytes) == (payload_digest(payload), len(payload))
+
+
+def test_archives_keep_every_payload_of_a_repeated_id(spark):
+    pages = [(5, "u", "a"), (5, "u", "only here"), (9, "u", "a"), (None, "u", "a")]
+    archives = write_warc(spark.createDataFrame(pages, "page_id long, url string, html string"), "page_id", "url", "html")
+    got = {(r.id, r.payload_digest): (r.record_type, r.refers_to) for r in read_warc(spark, archives).collect()}
+    a, only = payload_digest(b"a"), payload_digest(b"only here")
+    assert got == {(5, a): ("revisit", 9), (5, only): ("response", None), (9, a): ("response", None), (None, a): ("response", None)}
+
+
+def test_damaged_archives_are_reported(spark, tmp_path):
+    # The archive is damaged on purpose in its middle record.
+    pages = [(i, "u", text(i, 50)) for i in range(3)]
+    archives = write_warc(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), "page_id", "url", "html")
+    content = bytearray(open(archives.first().path.removeprefix("file:"), "rb").read())
+    second = content.find(b"\x1f\x8b\x08", 10)
+    content[second + 60 : second + 90] = bytes(30)
+    (tmp_path / "x.warc.gz").write_bytes(content)
+    table = spark.createDataFrame([(f"file://{tmp_path}/x.warc.gz", len(content))], "path string, bytes long")
+    assert sorted((r.record_type, r.id) for r in read_warc(spark, table).collect() if r.id != None) == [("response", 0), ("response", 2)]
+    assert read_warc(spark, table).filter("record_type = 'damaged'").count() == 1

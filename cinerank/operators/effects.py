@@ -45,8 +45,8 @@ STAGE_FEATURES = ["movie_id", "user_id", *[f for f, _ in SMALL_STAGES]]
 
 
 def global_mean(train: DataFrame) -> float:
-    """Mean training rating, repeats counted (a driver-side scalar)."""
-    return float(train.agg(F.avg("rating")).first()[0])
+    """Mean training rating, repeats counted (a driver-side scalar); 0 without rows."""
+    return float(train.agg(F.avg("rating")).first()[0] or 0.0)
 
 
 def _lam_name(i: int) -> str:

@@ -66,15 +66,24 @@ def _prefix_bits(n: int) -> int:
     return int(min(20, max(4, math.ceil(math.log2(max(n / 4096, 1.0))))))
 
 
-def draw_stratified(df: DataFrame, p: float = HOLDOUT_FRACTION, salt: str = OUTER_SALT, flag: str = "_cand") -> DataFrame:
+def draw_stratified(
+    df: DataFrame,
+    p: float = HOLDOUT_FRACTION,
+    salt: str = OUTER_SALT,
+    flag: str = "_cand",
+    breaks: list[float] | None = None,
+) -> DataFrame:
     """``df`` with boolean column ``flag``: exactly ``ceil(p * n)`` rows per rating stratum are True.
 
+    ``breaks`` are the inner cut points between strata, by default those of ``df``.
+
     ``df`` needs user_id, movie_id, rating and ts, with no NULL rating.  The
     rows are written once with their key, stratum and key prefix, so the hash
     is computed once per row; the prefix counts and the labelling then read
     plain columns of that table (and the labelling filters reach the scan).
     """
     inner, n_total = strata_breaks(df)
+    inner = inner if breaks is None else breaks
     bits = _prefix_bits(n_total)
     key = F.conv(F.substr("_h", F.lit(1), F.lit(15)), 16, 10).cast("long")
     keyed = materialize(

@@ -376,7 +376,7 @@ def strip_parenthetical(spark: SparkSession, base: str) -> DataFrame:
 def marginal_effects(spark: SparkSession, base: str) -> DataFrame:
     """Mean of rating minus the overall mean per level of each of seven features, each alone."""
     rows = feature_rows(spark, base).where(F.col("rating").isNotNull())
-    mu = float(_rated(spark, base).agg(F.avg("rating")).first()[0])
+    mu = float(_rated(spark, base).agg(F.avg("rating")).first()[0] or 0.0)
     return profile.marginal_effects(rows, MARGINAL_FEATURES, mu)
 
 

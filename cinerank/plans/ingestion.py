@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinerank.operators.joins import ensure_parallelism, sized_broadcast
 from cinerank.session import work_path
@@ -23,12 +24,15 @@ class LineCountMismatch(RuntimeError):
 
 
 def _write_pair(typed: DataFrame, split, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write parsed lines once, valid rows and quarantine in a folder each; returns both.
+    """Write parsed lines once, valid rows under ``_valid=true`` and the quarantine under ``_valid=false``; returns both.
 
-    One parse and one write; each side then reads only its own folder.
+    One parse and one write; each side then reads only its own folder.  Valid
+    rows keep no raw line.
     """
-    typed.write.mode("error").partitionBy("_valid").parquet(folder)
-    return split(typed.sparkSession.read.schema(typed.schema).parquet(folder))
+    raw = F.when(~F.col("_valid"), F.col("value")).alias("value")
+    kept = typed.select(*(raw if c == "value" else c for c in typed.columns if not c.startswith("_")), "_valid")
+    kept.write.mode("error").partitionBy("_valid").parquet(folder)
+    return split(typed.sparkSession.read.schema(kept.schema).parquet(folder))
 
 
 def check_counts(lines: DataFrame, *parts: DataFrame, what: str = "lines") -> int:
@@ -42,7 +46,7 @@ def check_counts(lines: DataFrame, *parts: DataFrame, what: str = "lines") -> in
 
 
 def ingest_ratings_to(spark: SparkSession, base: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Parse and validate the rating lines; write ``rows`` and ``quarantine`` under ``folder``."""
+    """Parse and validate the rating lines; write both valid rows and quarantine under ``folder``."""
     lines = read_rating_lines(spark, base)
     good, bad = _write_pair(rating_line_fields(ensure_parallelism(lines)), split_rating_fields, folder)
     check_counts(lines, good, bad, what="rating lines")
@@ -50,7 +54,7 @@ def ingest_ratings_to(spark: SparkSession, base: str, folder: str) -> tuple[Data
 
 
 def ingest_movies_to(spark: SparkSession, base: str, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the catalog lines by the three-field rule; write ``rows`` and ``quarantine``."""
+    """Parse the catalog lines by the three-field rule; write both valid rows and quarantine."""
     lines = read_movie_lines(spark, base)
     good, bad = _write_pair(movie_line_fields(lines), split_movie_fields, folder)
     check_counts(lines, good, bad, what="movie lines")

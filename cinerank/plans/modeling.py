@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.functions import clamp, rmse
@@ -296,21 +296,19 @@ LEDGER_NAMES = [
 ]
 
 
-def ledger_scores(fit: FittedEffects) -> DataFrame:
-    """One aggregate pass over test and validation computing the RMSE of every effects model."""
+def ledger_predictions(fit: FittedEffects) -> tuple[DataFrame, list[tuple[Column, Column]]]:
+    """Test and validation rows with all effects, and each effects model's prediction with the rows it is for."""
     m = fit.model
     keys = [f for f, _, _ in m.small]
     rows = fit.rows.where(F.col("split").isin("test", "validation")).select(
         "user_id", "movie_id", "rating", "split", *keys
     )
-    scored = m.attach(rows)
     t = fit.totals
     mu = F.lit(fit.mu)
     on_test = F.col("split") == "test"
     on_val = F.col("split") == "validation"
-    y = F.col("rating")
     raw2 = mu + t.b_movie(0.0) + t.b_user(0.0)
-    preds = [
+    return m.attach(rows), [
         (mu, on_test),
         (mu + t.b_movie(0.0), on_test),
         (raw2, on_test),
@@ -318,7 +316,12 @@ def ledger_scores(fit: FittedEffects) -> DataFrame:
         *[(clamp(m.baseline(k)), on_test) for k in range(len(m.small) + 1)],
         (clamp(m.baseline()), on_val),
     ]
-    return scored.agg(*[rmse(p, y, where).alias(f"r{i}") for i, (p, where) in enumerate(preds)])
+
+
+def ledger_scores(fit: FittedEffects) -> DataFrame:
+    """One aggregate pass over test and validation computing the RMSE of every effects model."""
+    scored, preds = ledger_predictions(fit)
+    return scored.agg(*[rmse(p, F.col("rating"), where).alias(f"r{i}") for i, (p, where) in enumerate(preds)])
 
 
 def _ledger_rows(wide: DataFrame, names: list[str], columns: list[str]) -> DataFrame:

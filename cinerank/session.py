@@ -81,7 +81,8 @@ def materialize(df: DataFrame, name: str, partition_by: str | list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # With its schema, as an empty partitioned table has no file to tell it.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def memoize(spark: SparkSession, name: str, folder: str, build: Callable[[], T]) -> T:

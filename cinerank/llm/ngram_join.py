@@ -170,7 +170,11 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, p
     # Sets that are similar enough have sizes of the same class or of classes next to each other.
     size_class = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
     rows = rows.join(sized_broadcast(main), "low").join(classes.select("id", "n", "grams"), "id")
-    rows = materialize(rows.withColumn("class", size_class), "block_rows")
+    rows = materialize(rows, "block_rows")
+    # What fits into one block needs no classes.
+    totals = rows.groupBy("low").agg(F.sum(F.size("grams")).alias("total"))
+    rows = rows.join(sized_broadcast(totals), "low")
+    rows = rows.withColumn("class", F.when(F.col("total") <= BLOCK_GRAMS, 0).otherwise(size_class)).drop("total")
     cells = rows.groupBy("low", "class").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_GRAMS).alias("blocks"))
     rows = rows.join(sized_broadcast(cells), ["low", "class"])
 
@@ -194,11 +198,10 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, p
                 a, b = np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    outside = blocks(rows.filter("root <> main"), "outside").withColumn(
-        "class", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
-    )
-    both = outside.join(blocks(rows, "others"), ["low", "class"])
-    both = both.repartition("low", "class", "outside_block", "others_block").select("outside", "others")
+    outside = blocks(rows.filter("root <> main"), "outside")
+    others = blocks(rows, "others").withColumnRenamed("class", "other_class")
+    both = outside.join(others, "low").filter(F.abs(F.col("class") - F.col("other_class")) <= 1)
+    both = both.repartition("low", "class", "other_class", "outside_block", "others_block").select("outside", "others")
     return both.mapInArrow(run, "a long, b long").distinct()
 
 

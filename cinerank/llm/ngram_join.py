@@ -13,7 +13,8 @@ never computed:
   a random order.  Near copies are connected by that already.  Where a column still
   holds documents of several components, those outside the largest are
   multiplied with the rest in blocks of rows and columns.
-* What is left is confirmed on whole sets.
+* A short parity sketch of each set bounds how many n-grams two of them share,
+  and what can still be similar is confirmed on whole sets.
 
 No row is made per pair of a large group, and no link between components is lost.
 """
@@ -38,6 +39,7 @@ SIMILARITY = 0.85
 PIVOTS = 4
 BUCKETS = 1 << 18
 BLOCK_GRAMS = 1 << 17
+BLOCK_ROWS = 1 << 11
 BLOCK_COLUMNS = 1 << 12
 
 
@@ -45,6 +47,11 @@ def _bucket(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(46)).astype(np.int64)
 
 
+def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many columns of sets of these sizes hold one that any similar enough set shares."""
+    return np.where(n > 0, n + 1 - (percent * n + 99) // 100, 0)
+
+
 def _column_levels(texts: DataFrame, size: int) -> np.ndarray:
     """How frequent the n-grams of each hash bucket are, as the logarithm of their number in all sets.
 
@@ -65,8 +72,33 @@ def _column_levels(texts: DataFrame, size: int) -> np.ndarray:
     return levels
 
 
+def parity_sketches(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
+    """One bit for every place ``hash % m``: whether an odd number of the set's hashes falls there.
+
+    Sets follow one another in ``hashes`` and begin at ``at``; ``m`` is the power of two from the set's size on.
+    """
+    n = np.diff(at)
+    width = 1 << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
+    begin = np.concatenate([[0], np.cumsum(width)])
+    rows = np.repeat(np.arange(len(n)), n)
+    places = begin[rows] + (hashes & (width[rows] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(places, minlength=begin[-1]) & 1).astype(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def least_difference(one: bytes, other: bytes) -> int:
+    """The number of n-grams that at least one of two sets has alone, by their sketches.
+
+    An n-gram of both sets flips the same place of both sketches, so every place that differs needs one of its own.
+    """
+    x, y = (np.frombuffer(side, dtype=np.uint8) for side in (one, other))
+    width = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(side.reshape(-1, width), axis=0) for side in (x, y))
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _first_columns(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """(id, n, digest, grams): size and digest of each set, and those n-grams of which similar sets share one."""
+    """(id, n, digest, sketch, grams): size and digests of each set, and those n-grams of which similar sets share one."""
     shared = texts.sparkSession.sparkContext.broadcast(_column_levels(texts, size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,18 +109,20 @@ def _first_columns(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest() if b > a else None
                 for a, b in zip(at[:-1], at[1:])
             ]
+            sketches = parity_sketches(hashes, at)
             rows = np.repeat(np.arange(len(n)), n)
             hashes = hashes[np.lexsort((hashes, shared.value[_bucket(hashes)], rows))]
-            length = np.where(n > 0, n + 1 - (percent * n + 99) // 100, 0)
+            length = _prefix(n, percent)
             keep = np.arange(len(hashes)) - at[:-1][rows] < length[rows]
             lists = pa.ListArray.from_arrays(
                 pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(hashes[keep].view(np.int64))
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n), pa.array(digests, pa.binary()), lists], names=["id", "n", "digest", "grams"]
+                [batch.column("id"), pa.array(n), pa.array(digests, pa.binary()), sketches, lists],
+                names=["id", "n", "digest", "sketch", "grams"],
             )
 
-    return texts.mapInArrow(run, "id long, n long, digest binary, grams array<long>")
+    return texts.mapInArrow(run, "id long, n long, digest binary, sketch binary, grams array<long>")
 
 
 def _reaches(overlap: Column, n: Column, other: Column, percent: int) -> Column:
@@ -108,6 +142,23 @@ def _candidates(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct()
 
 
+def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those that, by their sketches, have too many n-grams of their own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = batch.column("n").to_numpy()
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            apart = np.array([least_difference(a, b) for a, b in sketches], dtype=np.int64)
+            keep = (both - apart) * (100 + percent) >= 2 * percent * both
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    one = classes.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    two = classes.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("n_a") + F.col("n_b")).alias("n"), "sketch_a", "sketch_b")
+    return both.mapInArrow(run, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose whole sets are similar enough."""
 
@@ -152,7 +203,7 @@ def overlaps(x: np.ndarray, at: np.ndarray, y: np.ndarray, by: np.ndarray) -> np
     return out
 
 
-def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _rest_of_columns(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """(a, b): documents of different components that may be similar enough, which multiplying with pivots left out.
 
     A column is open when its documents belong to several components.  Open
@@ -169,9 +220,12 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, p
     main = sizes.groupBy("low").agg(F.max_by("root", F.struct("members", "root")).alias("main"))
     # Sets that are similar enough have sizes of the same class or of classes next to each other.
     size_class = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
-    rows = rows.join(sized_broadcast(main), "low").join(classes.select("id", "n", "grams"), "id")
+    # Columns that one document has alone add to no product.
+    lists = members.groupBy("id").agg(F.first("n").alias("n"), F.collect_list("gram").alias("grams"))
+    rows = rows.join(sized_broadcast(main), "low").join(lists, "id")
     rows = materialize(rows.withColumn("class", size_class), "block_rows")
-    cells = rows.groupBy("low", "class").agg(F.ceil(F.sum(F.size("grams")) / BLOCK_GRAMS).alias("blocks"))
+    blocks_for = F.greatest(F.sum(F.size("grams")) / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS)
+    cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
     rows = rows.join(sized_broadcast(cells), ["low", "class"])
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
@@ -188,7 +242,7 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, classes: DataFrame, p
                 at, by = (np.concatenate([[0], np.cumsum(g.value_lengths().to_numpy())]) for g in (x, y))
                 shared = overlaps(x.flatten().to_numpy(), at, y.flatten().to_numpy(), by)
                 # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
-                most = shared + np.maximum.outer(n - np.diff(at), other_n - np.diff(by))
+                most = shared + np.maximum.outer(n - _prefix(n, percent), other_n - _prefix(other_n, percent))
                 near = (shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n))
                 i, j = np.nonzero(near & (root[:, None] != other_root))
                 a, b = np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])
@@ -221,15 +275,16 @@ def similar_documents(
     sets = materialize(_first_columns(rows, words, percent), "first_columns")
     # Documents with equal sets are one row of the matrix.
     classes = sets.filter("n > 0 AND id IS NOT NULL").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("grams").alias("grams")
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "grams"))
     )
     classes = materialize(classes, "matrix_rows")
     cells = classes.select("id", "n", F.posexplode("grams").alias("place", "gram"))
     shared = cells.groupBy("gram").agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(cells.join(shared, "gram"), "cells")
-    pairs = materialize(_candidates(members, percent), "pairs")
+    pairs = materialize(_possible(_candidates(members, percent), classes, percent), "pairs")
     links = materialize(_confirmed(pairs, rows, words, percent), "links")
-    more = materialize(_rest_of_columns(members, connected_components(links), classes, percent), "more_pairs")
+    more = _rest_of_columns(members, connected_components(links), percent)
+    more = materialize(_possible(more, classes, percent), "more_pairs")
     roots = connected_components(links.unionByName(_confirmed(more, rows, words, percent)))
     grouped = sets.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("head")), "digest", "left")
     grouped = grouped.join(roots.withColumnRenamed("node", "head"), "head", "left")

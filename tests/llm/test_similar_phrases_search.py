@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cinerank.llm.ngram_join import overlaps, similar_documents
+from cinerank.llm.ngram_join import least_difference, overlaps, parity_sketches, similar_documents
 from cinerank.llm.phrases import collocations
 from cinerank.llm.search import search
 
@@ -64,6 +64,19 @@ def test_overlaps_are_those_of_the_sets():
     assert overlaps(np.concatenate(sets), starts, np.concatenate(sets), starts).tolist() == want
 
 
+def test_sketches_never_exceed_the_difference_of_their_sets():
+    rng = np.random.default_rng(3)
+    pool = rng.integers(0, 1 << 63, 9000).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 60, 70, 4000, 8000)] + [np.unique(pool[:4000]), np.unique(pool[20:4100])]
+    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    sketches = parity_sketches(np.concatenate(sets), starts).to_pylist()
+    for (a, x), (b, y) in combinations(zip(sets, sketches), 2):
+        assert least_difference(x, y) <= len(np.setxor1d(a, b))
+    assert least_difference(sketches[-1], sketches[-2]) > 90
+    assert least_difference(sketches[4], sketches[-2]) > 1500
+    assert len(parity_sketches(np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64))) == 0
+
+
 def mined(rows, least, top, longest=5):
     """The result of counting every phrase as a string."""
     counts, totals = Counter(), Counter()

@@ -51,6 +51,12 @@ def stream_path(spark: SparkSession, name: str, source: str) -> str:
     return f"{root}/cinerank-streams/{name}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def table_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """Path, size and modification time of every file behind a table."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.session import stream_path, table_files
+from cinerank.session import path_exists, stream_path, table_files
 from cinerank.sources import LINES_SCHEMA
 from cinerank.operators.joins import ensure_parallelism
 from cinerank.sources.text import rating_line_fields, split_rating_fields
@@ -122,9 +122,7 @@ def _resume(spark: SparkSession, name: str, base: str, run: Callable[[SparkSessi
     """
     root = stream_path(spark, name, base)
     record = f"{root}/files"
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(record)
-    known = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-    rows = spark.read.schema(_FILES).parquet(record).collect() if known else []
+    rows = spark.read.schema(_FILES).parquet(record).collect() if path_exists(spark, record) else []
     start = max((row["start"] for row in rows), default=0)
     read = {(row["path"], row["size"], row["modified"]) for row in rows if row["start"] == start}
     files = _data_files(spark, base)

@@ -41,6 +41,7 @@ BUCKETS = 1 << 18
 BLOCK_GRAMS = 1 << 17
 BLOCK_ROWS = 1 << 11
 BLOCK_COLUMNS = 1 << 12
+SKETCH_BYTES = 1 << 20
 
 
 def _bucket(grams: np.ndarray) -> np.ndarray:
@@ -86,15 +87,34 @@ def parity_sketches(hashes: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(bits)])
 
 
-def least_difference(one: bytes, other: bytes) -> int:
-    """The number of n-grams that at least one of two sets has alone, by their sketches.
+def least_differences(one: pa.Array, i: np.ndarray, other: pa.Array, j: np.ndarray) -> np.ndarray:
+    """For each pair of sets ``one[i]`` and ``other[j]``, how many n-grams one of them has alone, at least, by their sketches.
 
     An n-gram of both sets flips the same place of both sketches, so every place that differs needs one of its own.
+    A longer sketch is folded to the length of the shorter one.
     """
-    x, y = (np.frombuffer(side, dtype=np.uint8) for side in (one, other))
-    width = min(len(x), len(y))
-    x, y = (np.bitwise_xor.reduce(side.reshape(-1, width), axis=0) for side in (x, y))
-    return int(np.bitwise_count(x ^ y).sum())
+    out = np.zeros(len(i), dtype=np.int64)
+    if not len(i):
+        return out
+    sides = []
+    for sketches in (one, other):
+        begin = np.frombuffer(sketches.buffers()[1], dtype=np.int32)[sketches.offset :][: len(sketches) + 1]
+        data = sketches.buffers()[2]
+        sides.append((begin[:-1], np.diff(begin), np.frombuffer(data, dtype=np.uint8)))
+    (x_begin, x_width, x), (y_begin, y_width, y) = sides
+    widths = x_width[i].astype(np.int64) << 32 | y_width[j]
+    for both in np.unique(widths):
+        pairs = np.flatnonzero(widths == both)
+        wide = (int(both) >> 32, int(both) & (2**32 - 1))
+        step = max(1, SKETCH_BYTES // max(wide))
+        for low in range(0, len(pairs), step):
+            part = pairs[low : low + step]
+            folded = [
+                np.bitwise_xor.reduce(data[begin[:, None] + np.arange(width)].reshape(len(part), -1, min(wide)), axis=1)
+                for data, begin, width in ((x, x_begin[i[part]], wide[0]), (y, y_begin[j[part]], wide[1]))
+            ]
+            out[part] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1)
+    return out
 
 
 def _first_columns(texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -148,8 +168,8 @@ def _possible(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = batch.column("n").to_numpy()
-            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
-            apart = np.array([least_difference(a, b) for a, b in sketches], dtype=np.int64)
+            rows = np.arange(batch.num_rows)
+            apart = least_differences(batch.column("sketch_a"), rows, batch.column("sketch_b"), rows)
             keep = (both - apart) * (100 + percent) >= 2 * percent * both
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
@@ -203,7 +223,7 @@ def overlaps(x: np.ndarray, at: np.ndarray, y: np.ndarray, by: np.ndarray) -> np
     return out
 
 
-def _rest_of_columns(members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """(a, b): documents of different components that may be similar enough, which multiplying with pivots left out.
 
     A column is open when its documents belong to several components.  Open
@@ -222,7 +242,7 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, percent: int) -> Data
     size_class = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
     # Columns that one document has alone add to no product.
     lists = members.groupBy("id").agg(F.first("n").alias("n"), F.collect_list("gram").alias("grams"))
-    rows = rows.join(sized_broadcast(main), "low").join(lists, "id")
+    rows = rows.join(sized_broadcast(main), "low").join(lists, "id").join(classes.select("id", "sketch"), "id")
     rows = materialize(rows.withColumn("class", size_class), "block_rows")
     blocks_for = F.greatest(F.sum(F.size("grams")) / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS)
     cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
@@ -230,21 +250,26 @@ def _rest_of_columns(members: DataFrame, roots: DataFrame, percent: int) -> Data
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
-        return rows.groupBy("low", "class", block).agg(F.collect_list(F.struct("id", "root", "n", "grams")).alias(name))
+        return rows.groupBy("low", "class", block).agg(F.collect_list(F.struct("id", "root", "n", "grams", "sketch")).alias(name))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 sides = [batch.column(c)[row].values for c in ("outside", "others")]
-                (ids, root, n, x), (other_ids, other_root, other_n, y) = (
-                    [side.field(c).to_numpy(zero_copy_only=False) for c in ("id", "root", "n")] + [side.field("grams")] for side in sides
+                (ids, root, n), (other_ids, other_root, other_n) = (
+                    [side.field(c).to_numpy(zero_copy_only=False) for c in ("id", "root", "n")] for side in sides
                 )
+                x, y = (side.field("grams") for side in sides)
                 at, by = (np.concatenate([[0], np.cumsum(g.value_lengths().to_numpy())]) for g in (x, y))
                 shared = overlaps(x.flatten().to_numpy(), at, y.flatten().to_numpy(), by)
                 # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
                 most = shared + np.maximum.outer(n - _prefix(n, percent), other_n - _prefix(other_n, percent))
                 near = (shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n))
                 i, j = np.nonzero(near & (root[:, None] != other_root))
+                apart = least_differences(sides[0].field("sketch"), i, sides[1].field("sketch"), j)
+                both = n[i] + other_n[j]
+                possible = (both - apart) * (100 + percent) >= 2 * percent * both
+                i, j = i[possible], j[possible]
                 a, b = np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
@@ -283,8 +308,7 @@ def similar_documents(
     members = materialize(cells.join(shared, "gram"), "cells")
     pairs = materialize(_possible(_candidates(members, percent), classes, percent), "pairs")
     links = materialize(_confirmed(pairs, rows, words, percent), "links")
-    more = _rest_of_columns(members, connected_components(links), percent)
-    more = materialize(_possible(more, classes, percent), "more_pairs")
+    more = materialize(_rest_of_columns(members, classes, connected_components(links), percent), "more_pairs")
     roots = connected_components(links.unionByName(_confirmed(more, rows, words, percent)))
     grouped = sets.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("head")), "digest", "left")
     grouped = grouped.join(roots.withColumnRenamed("node", "head"), "head", "left")

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cinerank.llm.ngram_join import least_difference, overlaps, parity_sketches, similar_documents
+from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents
 from cinerank.llm.phrases import collocations
 from cinerank.llm.search import search
 
@@ -69,11 +69,15 @@ def test_sketches_never_exceed_the_difference_of_their_sets():
     pool = rng.integers(0, 1 << 63, 9000).astype(np.uint64)
     sets = [np.unique(rng.choice(pool, n)) for n in (0, 1, 60, 70, 4000, 8000)] + [np.unique(pool[:4000]), np.unique(pool[20:4100])]
     starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    sketches = parity_sketches(np.concatenate(sets), starts).to_pylist()
-    for (a, x), (b, y) in combinations(zip(sets, sketches), 2):
-        assert least_difference(x, y) <= len(np.setxor1d(a, b))
-    assert least_difference(sketches[-1], sketches[-2]) > 90
-    assert least_difference(sketches[4], sketches[-2]) > 1500
+    sketches = parity_sketches(np.concatenate(sets), starts)
+    i, j = np.array(list(combinations(range(len(sets)), 2))).T
+    apart = dict(zip(zip(i, j), least_differences(sketches, i, sketches, j)))
+    for (a, b), least in apart.items():
+        assert least <= len(np.setxor1d(sets[a], sets[b]))
+    assert apart[6, 7] > 90
+    assert apart[4, 6] > 1500
+    assert least_differences(sketches[4:], j[:1] - 1, sketches[6:], i[:1]).tolist() == [apart[4, 6]]
+    assert len(least_differences(sketches, i[:0], sketches, j[:0])) == 0
     assert len(parity_sketches(np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64))) == 0
 
 

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -223,13 +223,65 @@ def overlaps(x: np.ndarray, at: np.ndarray, y: np.ndarray, by: np.ndarray) -> np
     return out
 
 
-def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """(a, b): documents of different components that may be similar enough, which multiplying with pivots left out.
+def spanning_links(i: np.ndarray, j: np.ndarray, nodes: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per node that connect the same nodes as the links (i, j) do."""
+    root = np.arange(nodes)
+    while True:
+        least = root.copy()
+        np.minimum.at(least, i, root[j])
+        np.minimum.at(least, j, root[i])
+        least = least[least]
+        if np.array_equal(least, root):
+            break
+        root = least
+    some = np.flatnonzero(root != np.arange(nodes))
+    return some, root[some]
+
+
+def _product(rows: DataFrame, select: Callable[[pa.StructArray, pa.StructArray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
+    """The result of ``select`` for each two blocks of rows and the overlaps of their ``grams``.
+
+    The first block holds documents outside the main component of their open
+    columns, the second any documents there whose sizes allow a link.
+    Overlaps within a component are 0.
+    """
+    blocks_for = F.greatest(F.sum(F.size("grams")) / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS)
+    cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
+    content = F.struct([c for c in rows.columns if c not in ("low", "class", "main")])
+    rows = rows.join(sized_broadcast(cells), ["low", "class"])
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
+        return rows.groupBy("low", "class", block).agg(F.collect_list(content).alias(name))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                one, other = (batch.column(c)[row].values for c in ("outside", "others"))
+                sides = []
+                for side in (one, other):
+                    grams = side.field("grams")
+                    sides += [grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(grams.value_lengths().to_numpy())])]
+                apart = np.not_equal.outer(one.field("root").to_numpy(), other.field("root").to_numpy())
+                yield select(one, other, overlaps(*sides) * apart)
+
+    outside = blocks(rows.filter("root <> main"), "outside").withColumn(
+        "class", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
+    )
+    both = outside.join(blocks(rows, "others"), ["low", "class"])
+    both = both.repartition("low", "class", "outside_block", "others_block").select("outside", "others")
+    return both.mapInArrow(run, schema)
+
+
+def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): links that connect all similar documents of different components, which multiplying with pivots left out.
 
     A column is open when its documents belong to several components.  Open
     columns with the same smallest component are taken together.  There, the
-    documents outside the component with the most members are multiplied, by
-    their first columns, with those of other components whose sizes allow a link.
+    documents outside the component with the most members are multiplied with
+    those of other components whose sizes allow a link: first by their first
+    columns and sketches, to find the documents that may have a link at all,
+    then those by their whole sets.  A block of the second product returns no more links than it has documents.
     """
     named = members.filter(F.col("size") > PIVOTS + 1).join(roots.withColumnRenamed("node", "id"), "id", "left")
     named = materialize(named.select("gram", "id", F.coalesce("component", "id").alias("root")), "columns")
@@ -244,41 +296,35 @@ def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, p
     lists = members.groupBy("id").agg(F.first("n").alias("n"), F.collect_list("gram").alias("grams"))
     rows = rows.join(sized_broadcast(main), "low").join(lists, "id").join(classes.select("id", "sketch"), "id")
     rows = materialize(rows.withColumn("class", size_class), "block_rows")
-    blocks_for = F.greatest(F.sum(F.size("grams")) / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS)
-    cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
-    rows = rows.join(sized_broadcast(cells), ["low", "class"])
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
-        return rows.groupBy("low", "class", block).agg(F.collect_list(F.struct("id", "root", "n", "grams", "sketch")).alias(name))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def possible(one: pa.StructArray, other: pa.StructArray, shared: np.ndarray) -> pa.RecordBatch:
+        n, other_n = one.field("n").to_numpy(), other.field("n").to_numpy()
+        # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
+        most = shared + np.maximum.outer(n - _prefix(n, percent), other_n - _prefix(other_n, percent))
+        i, j = np.nonzero((shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n)))
+        both = n[i] + other_n[j]
+        near = (both - least_differences(one.field("sketch"), i, other.field("sketch"), j)) * (100 + percent) >= 2 * percent * both
+        ids = np.union1d(one.field("id").to_numpy()[i[near]], other.field("id").to_numpy()[j[near]])
+        return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64())], names=["id"])
+
+    def linked(one: pa.StructArray, other: pa.StructArray, shared: np.ndarray) -> pa.RecordBatch:
+        n, other_n = (side.field("grams").value_lengths().to_numpy().astype(np.int64) for side in (one, other))
+        i, j = np.nonzero((shared > 0) & (shared * (100 + percent) >= percent * np.add.outer(n, other_n)))
+        ids = np.concatenate([one.field("id").to_numpy(), other.field("id").to_numpy()])
+        a, b = spanning_links(i, j + len(one), len(ids))
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+
+    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                sides = [batch.column(c)[row].values for c in ("outside", "others")]
-                (ids, root, n), (other_ids, other_root, other_n) = (
-                    [side.field(c).to_numpy(zero_copy_only=False) for c in ("id", "root", "n")] for side in sides
-                )
-                x, y = (side.field("grams") for side in sides)
-                at, by = (np.concatenate([[0], np.cumsum(g.value_lengths().to_numpy())]) for g in (x, y))
-                shared = overlaps(x.flatten().to_numpy(), at, y.flatten().to_numpy(), by)
-                # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
-                most = shared + np.maximum.outer(n - _prefix(n, percent), other_n - _prefix(other_n, percent))
-                near = (shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n))
-                i, j = np.nonzero(near & (root[:, None] != other_root))
-                apart = least_differences(sides[0].field("sketch"), i, sides[1].field("sketch"), j)
-                both = n[i] + other_n[j]
-                possible = (both - apart) * (100 + percent) >= 2 * percent * both
-                i, j = i[possible], j[possible]
-                a, b = np.minimum(ids[i], other_ids[j]), np.maximum(ids[i], other_ids[j])
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            hashes, at = shingle_sets(batch.column("text"), size)
+            grams = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), grams], names=["id", "grams"])
 
-    outside = blocks(rows.filter("root <> main"), "outside").withColumn(
-        "class", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
-    )
-    both = outside.join(blocks(rows, "others"), ["low", "class"])
-    both = both.repartition("low", "class", "outside_block", "others_block").select("outside", "others")
-    return both.mapInArrow(run, "a long, b long").distinct()
+    some = sized_broadcast(materialize(_product(rows, possible, "id long").distinct(), "possible"))
+    texts = texts.join(some, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    sets = texts.mapInArrow(whole_sets, "id long, grams array<long>")
+    rows = materialize(rows.select("id", "root", "low", "main", "class").distinct().join(sets, "id"), "whole_rows")
+    return _product(rows, linked, "a long, b long")
 
 
 def similar_documents(
@@ -308,8 +354,8 @@ def similar_documents(
     members = materialize(cells.join(shared, "gram"), "cells")
     pairs = materialize(_possible(_candidates(members, percent), classes, percent), "pairs")
     links = materialize(_confirmed(pairs, rows, words, percent), "links")
-    more = materialize(_rest_of_columns(members, classes, connected_components(links), percent), "more_pairs")
-    roots = connected_components(links.unionByName(_confirmed(more, rows, words, percent)))
+    more = _rest_of_columns(members, classes, connected_components(links), rows, words, percent)
+    roots = connected_components(links.unionByName(more))
     grouped = sets.select("id", "n", "digest").join(classes.select("digest", F.col("id").alias("head")), "digest", "left")
     grouped = grouped.join(roots.withColumnRenamed("node", "head"), "head", "left")
     return grouped.select(

@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents
+from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents, spanning_links
 from cinerank.llm.phrases import collocations
 from cinerank.llm.search import search
 
@@ -81,6 +81,13 @@ def test_sketches_never_exceed_the_difference_of_their_sets():
     assert len(parity_sketches(np.empty(0, dtype=np.uint64), np.zeros(1, dtype=np.int64))) == 0
 
 
+def test_spanning_links_connect_the_same_nodes():
+    i, j = np.array([[5, 4, 3, 2, 9, 9, 8], [4, 3, 2, 1, 8, 7, 7]])
+    a, b = spanning_links(i, j, 11)
+    assert dict(zip(a.tolist(), b.tolist())) == {2: 1, 3: 1, 4: 1, 5: 1, 8: 7, 9: 7}
+    assert len(spanning_links(i[:0], j[:0], 3)[0]) == 0
+
+
 def mined(rows, least, top, longest=5):
     """The result of counting every phrase as a string."""
     counts, totals = Counter(), Counter()

@@ -3,9 +3,9 @@
 Every run of ``GRAM`` words is hashed.  From every ``WINDOW`` successive hashes
 the smallest is selected, the rightmost one on ties, together with its position.
 Two texts that share ``GRAM + WINDOW - 1`` words in a row therefore share a
-selected hash, wherever the passage stands in either.  A word is at most
-``PIECE`` characters; a longer one, as in scripts without spaces, counts as
-several.
+selected hash, wherever the passage stands in either.  A word of more than
+``PIECE`` characters, as in scripts without spaces, counts as one word per
+character, so that it does not matter where a passage begins in it.
 
 A selected hash and its position are one number, ``hash * 2**31 + (2**31 - 1 -
 position)``, so that a plain minimum takes the smallest hash and then the
@@ -25,6 +25,8 @@ WINDOW = 4
 PIECE = 16
 _LAST = 2**31 - 1
 _HASH = (2**32 - 1) << 31
+_CHARACTER = WORD[:-1]
+_UNIT = f"(?<!{_CHARACTER}){_CHARACTER}{{1,{PIECE}}}+(?!{_CHARACTER})|{_CHARACTER}"
 
 
 def _let(value: Column, use) -> Column:
@@ -39,7 +41,7 @@ def _minima(values: Column, window: int) -> Column:
         step = min(width, window - width)
         values = _let(
             values,
-            lambda v, step=step: F.zip_with(v, F.slice(v, step + 1, F.size(v)), lambda a, b: F.least(a, b)),
+            lambda v: F.zip_with(v, F.slice(v, step + 1, F.size(v)), lambda a, b: F.least(a, b)),
         )
         width += step
     return _let(values, lambda v: F.slice(v, 1, F.greatest(F.size(v) - (window - 1), F.lit(1))))
@@ -62,7 +64,7 @@ def fingerprint(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
         )
         return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<long>"))
 
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{WORD[:-1]}{{1,{PIECE}}}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_UNIT), F.lit(0))
     return F.array_distinct(_minima(_let(words, hashes), window))
 
 

@@ -9,6 +9,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cinerank.llm.chat_format import format_turns, parse_turns, read_back, render_turn
@@ -67,19 +68,36 @@ def test_near_duplicates_match_all_pairs(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def winnowed(text):
+    """(hash, position) of the smallest hash in every four successive runs of three words, the rightmost on ties."""
+    units = [u for w in words(text) for u in ([w] if len(w) <= 16 else w)]
+    hashes = []
+    for i in range(max(1, len(units) - 2) if units else 0):
+        value = 42
+        for unit in units[i : i + 3]:
+            value = xxhash.xxh64_intdigest(unit.encode(), value)
+        hashes.append((value >> 31 & 0xFFFFFFFF, -i))
+    picked = [min(hashes[i : i + 4]) for i in range(max(1, len(hashes) - 3) if hashes else 0)]
+    return [(value, -i) for value, i in dict.fromkeys(picked)]
+
+
 def test_fingerprints_match_plain_winnowing(docs):
     rows = docs.select("text", fingerprint(F.col("text")).alias("f")).select("text", "f", positions(F.col("f")).alias("p"))
     for r in rows.collect():
-        runs = [w[i : i + 16] for w in words(r.text) for i in range(0, len(w), 16)]
-        hashes = {p: f >> 31 for p, f in zip(r.p, r.f)}
-        assert bool(runs) == bool(hashes) and sorted(r.p) == r.p
-        n = max(0, len(runs) - 2)
-        # Every window of four runs of words has a selected position.
-        assert all(any(i <= p < i + 4 for p in r.p) for i in range(max(0, n - 3)) if len(runs) < 1000)
+        assert [(f >> 31, p) for f, p in zip(r.f, r.p)] == winnowed(r.text)
     same = docs.select(likeness(fingerprint(F.col("text")), fingerprint(F.col("text"))).alias("x")).distinct().collect()
     assert [r.x for r in same] == [1.0]
 
 
+def test_fingerprints_find_a_passage_in_text_without_spaces(spark):
+    characters = [chr(c) for c in np.random.default_rng(4).permutation(np.arange(0x4E00, 0x5600))]
+    passage = "".join(characters[:6])
+    texts = ["".join(characters[100 * k : 100 * k + 40 + k]) + passage + "".join(characters[1000 + 50 * k :][:50]) for k in range(1, 8)]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprint(F.col("text")).alias("f")).collect()
+    found = [{f >> 31 for f in r.f} for r in rows]
+    assert set.intersection(*found)
+
+
 def test_mix_comes_near_its_targets(docs, nothing):
     rows = mix_sources(docs).toPandas()
     assert rows["size"].tolist() and (rows.taken <= 3 * rows["size"]).all()

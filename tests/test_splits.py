@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from cinerank.operators.splits import draw_stratified, stratified_split, three_way_split, warm_holdout_split
+from cinerank.operators.splits import draw_stratified, nested_warm_splits, stratified_split, three_way_split, warm_holdout_split
 
 
 def small_ratings(spark, n=3000, seed=7):
@@ -97,3 +97,16 @@ def test_three_way_laws(spark):
         assert val.join(seen.select(col).distinct(), col, "left_anti").count() == 0
     again = three_way_split(df)
     assert Counter(tuple(r) for r in again.collect()) == Counter(tuple(r) for r in out.collect())
+
+
+def test_quota_splits_exact_copies(spark):
+    df = spark.createDataFrame([(1, 1, 3.0, 5)] * 10, "user_id long, movie_id long, rating double, ts long")
+    assert draw_stratified(df, 0.25).where("_cand").count() == 3
+
+
+def test_labelled_rows_stay_in_buckets_by_user(spark):
+    """Grouping labelled rows by user moves no rows, however many there are."""
+    plan = nested_warm_splits(small_ratings(spark), buckets=4).groupBy("user_id").count()
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "SelectedBucketsCount: 4 out of 4" in text
+    assert "Exchange hashpartitioning" not in text

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cinerank.operators.splits import draw_stratified, nested_warm_splits, stratified_split, three_way_split, warm_holdout_split
+from cinerank.plans.modeling import feature_rows
 
 
 def small_ratings(spark, n=3000, seed=7):
@@ -110,3 +111,13 @@ def test_labelled_rows_stay_in_buckets_by_user(spark):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "SelectedBucketsCount: 4 out of 4" in text
     assert "Exchange hashpartitioning" not in text
+
+
+def test_features_join_texts_last(spark, tmp_path):
+    """The join by user comes before the one that adds titles and genres, so it moves narrow rows."""
+    small_ratings(spark).write.parquet(f"{tmp_path}/ratings.parquet")
+    movies = [(1, "One (1999)", "Drama")]
+    spark.createDataFrame(movies, "movie_id long, title string, genres string").write.parquet(f"{tmp_path}/movies.parquet")
+    plan = feature_rows(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert ["movie_id" in line for line in joins] == [True, False]

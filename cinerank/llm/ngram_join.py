@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.components import connected_components
 from cinerank.llm.near_dedup import shingle_sets
+from cinerank.llm.phrases import BitTable
 from cinerank.operators.joins import sized_broadcast
 from cinerank.session import materialize
 
@@ -145,6 +146,29 @@ def _first_columns(texts: DataFrame, size: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, "id long, n long, digest binary, sketch binary, grams array<long>")
 
 
+def _shared_cells(classes: DataFrame) -> DataFrame:
+    """(gram, id, n, place, size): the first columns that two or more documents have, with their number of documents.
+
+    Most columns belong to one document.  A bit table keeps nearly all of those from being sent to the join.
+    """
+    counts = classes.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("size"))
+    shared = materialize(counts.filter("size > 1"), "shared_columns")
+    table = classes.sparkSession.sparkContext.broadcast(BitTable.of(shared.select(F.col("gram").alias("print"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("grams")
+            grams, length = lists.flatten(), lists.value_lengths().to_numpy()
+            keep = np.flatnonzero(table.value.holds(grams.to_numpy().view(np.uint64)))
+            rows = np.repeat(np.arange(len(length)), length)[keep]
+            place = keep - (np.cumsum(length) - length)[rows]
+            columns = [batch.column("id").take(pa.array(rows)), batch.column("n").take(pa.array(rows)), pa.array(place.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([*columns, grams.take(pa.array(keep))], names=["id", "n", "place", "gram"])
+
+    cells = classes.select("id", "n", "grams").mapInArrow(run, "id long, n long, place int, gram long")
+    return cells.join(shared, "gram")
+
+
 def _reaches(overlap: Column, n: Column, other: Column, percent: int) -> Column:
     """Whether an overlap makes two sets of these sizes similar enough."""
     return overlap * (100 + percent) >= percent * (n + other)
@@ -244,33 +268,50 @@ def _product(rows: DataFrame, select: Callable[[pa.StructArray, pa.StructArray,
     The first block holds documents outside the main component of their open
     columns, the second any documents there whose sizes allow a link.
     Overlaps within a component are 0.
+
+    Open columns with few documents, as most have, are one block, sent once and
+    multiplied with itself.  Only larger ones are cut, by sizes and then at random.
     """
     blocks_for = F.greatest(F.sum(F.size("grams")) / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS)
-    cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
     content = F.struct([c for c in rows.columns if c not in ("low", "class", "main")])
-    rows = rows.join(sized_broadcast(cells), ["low", "class"])
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
-        return rows.groupBy("low", "class", block).agg(F.collect_list(content).alias(name))
+    def product(one: pa.StructArray, other: pa.StructArray) -> pa.RecordBatch:
+        sides = []
+        for side in (one, other):
+            grams = side.field("grams")
+            sides += [grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(grams.value_lengths().to_numpy())])]
+        apart = np.not_equal.outer(one.field("root").to_numpy(), other.field("root").to_numpy())
+        return select(one, other, overlaps(*sides) * apart)
+
+    def run_small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, main in enumerate(batch.column("main").to_pylist()):
+                rows = batch.column("rows")[row].values
+                yield product(rows.filter(pa.array(rows.field("root").to_numpy() != main)), rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                one, other = (batch.column(c)[row].values for c in ("outside", "others"))
-                sides = []
-                for side in (one, other):
-                    grams = side.field("grams")
-                    sides += [grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(grams.value_lengths().to_numpy())])]
-                apart = np.not_equal.outer(one.field("root").to_numpy(), other.field("root").to_numpy())
-                yield select(one, other, overlaps(*sides) * apart)
+                yield product(*(batch.column(c)[row].values for c in ("outside", "others")))
+
+    large = sized_broadcast(materialize(rows.groupBy("low").agg(blocks_for.alias("blocks")).filter("blocks > 1").select("low"), "large"))
+    small = rows.join(large, "low", "left_anti").groupBy("low", "main").agg(F.collect_list(content).alias("rows"))
+    small = small.select("main", "rows").mapInArrow(run_small, schema)
+
+    rows = rows.join(large, "low", "left_semi")
+    cells = rows.groupBy("low", "class").agg(F.ceil(blocks_for).alias("blocks"))
+    rows = rows.join(sized_broadcast(cells), ["low", "class"])
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
+        return rows.groupBy("low", "class", block).agg(F.collect_list(content).alias(name))
 
     outside = blocks(rows.filter("root <> main"), "outside").withColumn(
         "class", F.explode(F.array(F.col("class") - 1, "class", F.col("class") + 1))
     )
     both = outside.join(blocks(rows, "others"), ["low", "class"])
     both = both.repartition("low", "class", "outside_block", "others_block").select("outside", "others")
-    return both.mapInArrow(run, schema)
+    return small.unionByName(both.mapInArrow(run, schema))
 
 
 def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -301,6 +342,7 @@ def _rest_of_columns(members: DataFrame, classes: DataFrame, roots: DataFrame, t
         n, other_n = one.field("n").to_numpy(), other.field("n").to_numpy()
         # All columns up to the earlier end of both are in here; later ones add at most the rest of that set.
         most = shared + np.maximum.outer(n - _prefix(n, percent), other_n - _prefix(other_n, percent))
+        most = np.minimum(most, np.minimum.outer(n, other_n))
         i, j = np.nonzero((shared > 0) & (most * (100 + percent) >= percent * np.add.outer(n, other_n)))
         both = n[i] + other_n[j]
         near = (both - least_differences(one.field("sketch"), i, other.field("sketch"), j)) * (100 + percent) >= 2 * percent * both
@@ -349,9 +391,7 @@ def similar_documents(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "sketch", "grams"))
     )
     classes = materialize(classes, "matrix_rows")
-    cells = classes.select("id", "n", F.posexplode("grams").alias("place", "gram"))
-    shared = cells.groupBy("gram").agg(F.count("*").alias("size")).filter("size > 1")
-    members = materialize(cells.join(shared, "gram"), "cells")
+    members = materialize(_shared_cells(classes), "cells")
     pairs = materialize(_possible(_candidates(members, percent), classes, percent), "pairs")
     links = materialize(_confirmed(pairs, rows, words, percent), "links")
     more = _rest_of_columns(members, classes, connected_components(links), rows, words, percent)

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from cinerank.llm import ngram_join
 from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents, spanning_links
 from cinerank.llm.phrases import collocations
 from cinerank.llm.search import search
@@ -56,6 +58,21 @@ def test_similar_documents_match_all_pairs(spark):
     assert similar_documents(frame(spark, [])).count() == 0
 
 
+def test_small_open_columns_are_sent_once(spark, monkeypatch):
+    rows = [(i, i, 0, 0, 300 + 60 * (i % 3), [1, 2, i]) for i in range(3, 12)]
+    table = spark.createDataFrame(rows, "id long, root long, low long, main long, n long, grams array<long>")
+    table = table.withColumn("class", (table.n / 60).cast("int"))
+
+    def sizes(one, other, shared):
+        return pa.RecordBatch.from_arrays([pa.array([len(other)]), pa.array([int((shared > 0).sum())])], names=["rows", "links"])
+
+    product = lambda: [tuple(r) for r in ngram_join._product(table, sizes, "rows long, links long").collect()]
+    assert product() == [(9, 72)]
+    # Cut into blocks, the same columns give the same links, as all sizes here are of neighbouring classes or two apart.
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 4)
+    assert sum(links for _, links in product()) == 72 - 2 * 9
+
+
 def test_overlaps_are_those_of_the_sets():
     rng = np.random.default_rng(2)
     sets = [np.unique(rng.integers(0, 9000, n)).astype(np.uint64) for n in (5000, 1, 3, 7000, 0, 40)]

@@ -32,7 +32,7 @@ from cinerank.session import materialize
 LEAST = 100
 LONGEST = 5
 TOP = 2000
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 _TABLE_WORDS = 21
 
 _BASE = 0xA0761D6478BD642F
@@ -161,10 +161,11 @@ def _count_phrases(texts: DataFrame, triples: BitTable, longest: int, least: int
 
     schema = "print long, other long, length int, n long, row long, start int, bytes int"
     counted = texts.select("row", "text", "lang_hash").mapInArrow(count, schema)
+    # Any occurrence will do.  Plain numbers are aggregated by hashing, a struct would need all rows sorted.
     found = counted.groupBy("print", "other").agg(
-        F.first("length").alias("length"), F.sum("n").alias("n"), F.min(F.struct("row", "start", "bytes")).alias("at")
+        F.sum("n").alias("n"), *(F.first(c).alias(c) for c in ("length", "row", "start", "bytes"))
     )
-    return found.filter(F.col("n") >= least).select("length", "n", "at")
+    return found.filter(F.col("n") >= least).select("length", "n", F.struct("row", "start", "bytes").alias("at"))
 
 
 def _read_phrases(texts: DataFrame, found: DataFrame) -> DataFrame:

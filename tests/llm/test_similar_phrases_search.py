@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 
 from cinerank.llm import ngram_join
 from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents, spanning_links
-from cinerank.llm.phrases import collocations
+from cinerank.llm.phrases import _parts, collocations
 from cinerank.llm.search import search
 
 SCHEMA = "doc_id long, text string, lang string, id string, n int"
@@ -146,6 +147,17 @@ def test_phrases_match_counting_strings(spark, top):
     assert collocations(frame(spark, [])).count() == 0
 
 
+def test_phrases_need_little_memory_at_once():
+    texts = pa.array([text(i, 2000) for i in range(800)])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(np.zeros(len(texts), dtype=np.int64))], names=["text", "lang_hash"])
+    tracemalloc.start()
+    try:
+        assert sum(len(runs.starting(2)) for _, runs in _parts([batch])) == 800 * 1999
+        assert tracemalloc.get_traced_memory()[1] < 130e6
+    finally:
+        tracemalloc.stop()
+
+
 def found(docs, items, top=10):
     """Scores of every document for every item."""
     terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

@@ -5,12 +5,13 @@ import re
 import tracemalloc
 from collections import Counter
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cinerank.llm import ngram_join
+from cinerank.llm import near_dedup, ngram_join
 from cinerank.llm.ngram_join import least_differences, overlaps, parity_sketches, similar_documents, spanning_links
 from cinerank.llm.phrases import _parts, collocations
 from cinerank.llm.search import search
@@ -158,6 +159,21 @@ def test_phrases_need_little_memory_at_once():
         tracemalloc.stop()
 
 
+def test_sets_of_runs_need_little_memory_at_once(monkeypatch):
+    monkeypatch.setattr(ngram_join, "_column_levels", lambda *_: np.zeros(ngram_join.BUCKETS, dtype=np.uint8))
+    texts = Mock()
+    ngram_join._first_columns(texts, 4, 85)
+    texts.sparkSession.sparkContext.broadcast.return_value.value = np.zeros(ngram_join.BUCKETS, dtype=np.uint8)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(800)), pa.array([text(i, 2000) for i in range(800)])], names=["id", "text"])
+    for run in (texts.mapInArrow.call_args.args[0], near_dedup._sketch(2)):
+        tracemalloc.start()
+        try:
+            assert sum(part.num_rows for part in run([batch])) == 800
+            assert tracemalloc.get_traced_memory()[1] < 60e6
+        finally:
+            tracemalloc.stop()
+
+
 def found(docs, items, top=10):
     """Scores of every document for every item."""
     terms = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))

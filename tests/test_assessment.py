@@ -35,6 +35,23 @@ def test_joint_fit_matches_a_dense_solution(spark, monkeypatch, list_rows):
     assert all(abs(found[k][0] - want[i]) < 1e-5 and found[k][1] == matrix[:, i].sum() for k, i in place.items())
 
 
+def test_joint_fit_takes_few_steps_where_movies_have_their_year(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    movies = rng.integers(0, 60, 3000)
+    rows = [(int(u), int(m), int(m) % 9, int(m) % 7, float(v)) for u, m, v in zip(rng.integers(0, 200, 3000), movies, rng.normal(size=3000) + movies % 9)]
+    table = spark.createDataFrame(rows, "user_id long, movie_id long, year int, genres int, value double")
+    steps = []
+    sums = joint_effects._sum_by_level
+    monkeypatch.setattr(joint_effects, "_sum_by_level", lambda *args: steps.append(1) or sums(*args))
+    got = {f: {r[f]: r.effect for r in t.collect()} for f, t in fit_jointly(table, ["movie_id", "year", "genres"], 0.5).items()}
+    assert len(steps) < 20
+    rest = [v - got["user_id"][u] - got["movie_id"][m] - got["year"][y] - got["genres"][g] for u, m, y, g, v in rows]
+    for k, f in enumerate(("user_id", "movie_id", "year", "genres")):
+        for level, effect in got[f].items():
+            own = [e + effect for e, r in zip(rest, rows) if r[k] == level]
+            assert abs(sum(own) / (len(own) + 0.5) - effect) < 1e-5
+
+
 def test_joint_fit_has_the_least_loss(spark, data_root):
     base = f"{data_root}/odd"
     rows = {r.fit: r for r in assessment.joint_effects_fit(spark, base).collect()}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cinerank.plans.modeling import model_input
+from cinerank.plans.modeling import model_input, warm_holdout_split
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +18,7 @@ def tables(spark, tmp_path_factory) -> str:
     return base
 
 
-@pytest.mark.parametrize("job", [model_input])
+@pytest.mark.parametrize("job", [model_input, warm_holdout_split])
 def test_labelled_rows_lie_by_movie_in_each_file(spark, tables, job):
     files = job(spark, tables).inputFiles()
     assert files

@@ -1,10 +1,13 @@
 """Large written tables keep to what their readers need, and repeat texts along their order."""
 
+import glob
 import random
 
 import pytest
 
 from cinerank.plans.modeling import model_input, warm_holdout_split
+from cinerank.plans.scoring import tenure_rule_comparison
+from cinerank.session import checkpoint_root
 
 
 @pytest.fixture(scope="module")
@@ -25,3 +28,12 @@ def test_labelled_rows_lie_by_movie_in_each_file(spark, tables, job):
     for file in files:
         movies = [r["movie_id"] for r in spark.read.parquet(file).coalesce(1).collect()]
         assert movies == sorted(movies), file
+
+
+def test_tenure_comparison_writes_no_texts_that_it_never_reads(spark, tables):
+    tenure_rule_comparison(spark, tables).collect()
+    root = checkpoint_root(spark).removeprefix("file:")
+    written = glob.glob(f"{root}/cinerank-*/tenure_over_all_rows-*")
+    assert written
+    for folder in written:
+        assert not {"title", "genres_raw", "date_rated"} & set(spark.read.parquet(folder).columns)
